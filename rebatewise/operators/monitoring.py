@@ -285,9 +285,12 @@ def decline_flags(summary: DataFrame, latest: DataFrame,
         F.first(L).alias("latest_month"),
     )
     thr = F.lit(threshold)
+    # Operands are narrowed so both products fit in 38 digits at full scale.
+    lhs = F.col("_latest").cast("decimal(27,8)") * F.col("_n_hist").cast("decimal(10,0)")
+    rhs = thr * F.col("_sum_hist").cast("decimal(33,8)")
     alerts = per_shop.where(
         (F.col("_n_latest") > 0) & (F.col("_n_hist") > 0) & (F.col("_sum_hist") > 0)
-        & (F.col("_latest") * F.col("_n_hist") < thr * F.col("_sum_hist")))
+        & (lhs < rhs))
     hist = F.col("_sum_hist").cast("double") / F.col("_n_hist")
     return alerts.select(
         "affiliate_id", "affiliate_name", "latest_month",
@@ -397,7 +400,10 @@ def rebate_reconciliation(rebate_g: DataFrame, affiliate_g: DataFrame,
         "affiliate_id", "partner_id", "rebate_month",
         expected.alias("expected_amount"),
         F.col("net_amount").alias("actual_amount"),
-        (expected - F.col("net_amount")).cast(GOLD_MONEY).alias("gap_amount"),
+        # Narrow the expected amount first: decimal(38,8) minus decimal(28,8)
+        # would exceed 38 digits and make Spark drop a decimal place.
+        (expected.cast("decimal(36,8)") - F.col("net_amount")).cast(GOLD_MONEY)
+        .alias("gap_amount"),
         F.col("_tier").isin(list(rates.keys())).alias("_tier_known"),
     )
 
