@@ -138,6 +138,12 @@ def affiliate_monthly_summary(rebate_g: DataFrame, affiliate_g: DataFrame) -> Da
             F.count("net_amount").alias("_n"),
             F.count_distinct("partner_id").alias("distinct_partner_count"),
         )
+    return summary_from_monthly(monthly, affiliate_g)
+
+
+def summary_from_monthly(monthly: DataFrame, affiliate_g: DataFrame) -> DataFrame:
+    """Names and parents for per-shop-month counts (`transaction_count`, `_sum`, `_n`,
+    `distinct_partner_count`), in the published summary layout."""
     shops = _lookup(affiliate_g, "affiliate_id", ["affiliate_name", "unified_parent_id"])
     joined = monthly.join(shops, "affiliate_id", "left")
     return joined.select(

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from rebatewise.operators import (activity, approx, cleaning, contracts, delivery, headers,
                                   ledger, models, monitoring, quality, reports)
+from rebatewise.plans import jobs
 from rebatewise.plans.workspace import Workspace
+from rebatewise.session import dataset_tag, work_path
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -354,3 +356,33 @@ def exception_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     first = _ws(spark, data_dir)
     second = Workspace(spark, data_dir, run_ts=first.run_ts + dt.timedelta(hours=1))
     return ledger.merge_ledgers(first.gold_ledger, second.gold_ledger)
+
+
+# -- jobs that write -----------------------------------------------------------
+def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Output folder of a job for this input, under the session's shared folder."""
+    return work_path(spark, "jobs", dataset_tag(data_dir), job)
+
+
+def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.silver_load(spark, data_dir, _job_dir(spark, data_dir, "silver"))
+
+
+def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the silver job, then the gold job on what it wrote, with one run time."""
+    ws = _ws(spark, data_dir)
+    silver_dir = _job_dir(spark, data_dir, "silver")
+    jobs.silver_load(spark, data_dir, silver_dir, ws.run_ts)
+    return jobs.gold_load(spark, silver_dir, _job_dir(spark, data_dir, "gold"), ws.run_ts)
+
+
+def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.marts_build(spark, data_dir, _job_dir(spark, data_dir, "marts"))
+
+
+def feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.feed_export(spark, data_dir, _job_dir(spark, data_dir, "export"))
+
+
+def flagged_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.quarantine_flagged_lines(spark, data_dir, _job_dir(spark, data_dir, "quarantine"))
