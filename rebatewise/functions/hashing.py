@@ -16,15 +16,19 @@ from rebatewise.functions.text import _col, trim_edges
 FINGERPRINT_HEX_DIGITS = 16
 
 
-def _nonblank(c: Column | str) -> Column:
-    t = trim_edges(c)
-    return F.when(t != "", t)
+def _nonblank(c: Column | str, trimmed: bool) -> Column:
+    t = _col(c) if trimmed else trim_edges(c)
+    return F.nullif(t, F.lit(""))
 
 
-def joined_nonblank(cols: Sequence[Column | str]) -> Column:
-    """`|`-joined trimmed non-blank values; NULL when every value is blank."""
-    joined = F.concat_ws("|", *[_nonblank(c) for c in cols])
-    return F.when(joined != "", joined)
+def joined_nonblank(cols: Sequence[Column | str], trimmed: bool = False) -> Column:
+    """`|`-joined trimmed non-blank values; NULL when every value is blank.
+
+    With `trimmed=True` the columns are taken as already trimmed, so a caller
+    that trims once in an earlier projection does not trim again here.
+    """
+    joined = F.concat_ws("|", *[_nonblank(c, trimmed) for c in cols])
+    return F.nullif(joined, F.lit(""))
 
 
 def digest(text: Column) -> Column:
@@ -33,12 +37,13 @@ def digest(text: Column) -> Column:
 
 
 def fingerprint(source: str, primary: Sequence[Column | str],
-                fallback: Sequence[Column | str]) -> Column:
+                fallback: Sequence[Column | str], trimmed: bool = False) -> Column:
     """`<source>_<16 hex>` over the primary values, else over the fallback values.
 
     Both lists are joined with `|` after trimming, skipping blank values.
     """
-    text = F.coalesce(joined_nonblank(primary), joined_nonblank(fallback), F.lit(""))
+    text = F.coalesce(joined_nonblank(primary, trimmed), joined_nonblank(fallback, trimmed),
+                      F.lit(""))
     return F.concat(F.lit(f"{source}_"), digest(text))
 
 

@@ -18,19 +18,21 @@ from rebatewise.functions.text import _col, trim_edges
 # ISO timestamp (its date part is kept), and US month/day/year.
 DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "M/d/yyyy")
 
-# Characters a money text may carry that are not part of the number.
-MONEY_NOISE = r"[$,\s]"
+# Characters a money text may carry that are not part of the number: the
+# currency sign, thousands separators and ASCII whitespace.
+MONEY_NOISE = "$, \t\n\x0b\x0c\r"
 
 SILVER_MONEY = "decimal(28,8)"
 MART_MONEY = "decimal(18,2)"
 
 
-def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS,
+               trimmed: bool = False) -> Column:
     """First layout that reads the trimmed text, as a DATE; else NULL.
 
     Impossible dates such as `2024-02-30` do not read under any layout.
     """
-    t = trim_edges(c)
+    t = _col(c) if trimmed else trim_edges(c)
     tries = []
     for fmt in formats:
         if "H" in fmt:
@@ -41,8 +43,12 @@ def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column
 
 
 def money_text(c: Column | str) -> Column:
-    """Money text without currency signs, thousands separators or spaces."""
-    return F.regexp_replace(_col(c), MONEY_NOISE, "")
+    """Money text without currency signs, thousands separators or spaces.
+
+    `translate` deletes the listed characters with a character map, which is
+    much cheaper per row than a regular expression.
+    """
+    return F.translate(_col(c), MONEY_NOISE, "")
 
 
 def parse_money(c: Column | str, dtype: str = SILVER_MONEY) -> Column:

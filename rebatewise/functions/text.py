@@ -12,10 +12,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Edge whitespace in the Unicode sense: spaces, tabs, line breaks and the
-# no-break spaces that spreadsheet exports leave behind.  `trim` only removes
-# ASCII spaces, so a regular expression with Unicode classes is used instead.
-EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Edge whitespace in the Unicode sense (the White_Space property): tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space and the
+# ideographic space. Plain `trim` removes ASCII spaces only.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,14 +27,23 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_edges(c: Column | str) -> Column:
-    """Strip leading and trailing whitespace, keeping case and inner spaces."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Strip leading and trailing whitespace, keeping case and inner spaces.
+
+    Most delivered values have no edge whitespace, so the set trim (whose
+    cost grows with the size of the character set) only runs when the first
+    or last character is a control character, a space or non-ASCII. Strings
+    compare as UTF-8 bytes, so every non-ASCII character sorts at or above
+    DEL (0x7F).
+    """
+    c = _col(c)
+    first, last = F.substring(c, 1, 1), F.substring(c, -1, 1)
+    edge = (first <= " ") | (last <= " ") | (first >= "\x7f") | (last >= "\x7f")
+    return F.when(edge, F.btrim(c, F.lit(WHITESPACE_CHARS))).otherwise(c)
 
 
 def blank_to_null(c: Column | str) -> Column:
     """Empty text becomes NULL."""
-    c = _col(c)
-    return F.when(c != "", c)
+    return F.nullif(_col(c), F.lit(""))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -40,7 +53,8 @@ def clean_text(c: Column | str) -> Column:
 
 def strip_float_suffix(c: Column | str) -> Column:
     """Drop a trailing `.0` that a float-typed export adds to integer ids."""
-    return F.regexp_replace(_col(c), r"\.0$", "")
+    c = _col(c)
+    return F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
 
 
 def clean_id(c: Column | str) -> Column:

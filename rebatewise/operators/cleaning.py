@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.functions.hashing import fingerprint
 from rebatewise.functions.parse import month_of, parse_date, parse_money
-from rebatewise.functions.text import clean_id, clean_text, trim_edges
+from rebatewise.functions.text import clean_id, clean_text, strip_float_suffix, trim_edges
 from rebatewise.operators.headers import first_present, normalize_headers
 from rebatewise.operators.ledger import Rule, any_broken, ledger_records
 
@@ -148,20 +148,25 @@ def valid_partner_ids(silver_partner_df: DataFrame) -> DataFrame:
         .select(F.col("partner_id").alias("_valid_partner_id")).distinct()
 
 
-def rebate_row_id(raw: DataFrame) -> Column:
+def _rebate_layout(raw: DataFrame) -> tuple[DataFrame, str | None]:
+    df = normalize_headers(raw)
+    df = df.toDF(*[REBATE_RENAMES.get(c, c) for c in df.columns])
+    return df, first_present(df, REBATE_DATE_ALIASES)
+
+
+def rebate_row_id(raw: DataFrame, trimmed: bool = False) -> Column:
     """`rebate_<16 hex>` over the trimmed delivered key texts (`.0` kept).
 
     Hashes transaction id, partner id, memo and amount, skipping blank ones;
     when all are blank, the shop id and date text instead. Copies of a line
     share the id, and a rerun gives the same ids.
     """
-    df = normalize_headers(raw)
-    df = df.toDF(*[REBATE_RENAMES.get(c, c) for c in df.columns])
-    date_col = first_present(df, REBATE_DATE_ALIASES)
+    df, date_col = _rebate_layout(raw)
     return fingerprint(
         "rebate",
         [c for c in REBATE_FINGERPRINT_COLUMNS if c in df.columns],
         [c for c in ("affiliate_id", date_col) if c and c in df.columns],
+        trimmed=trimmed,
     )
 
 
@@ -172,37 +177,49 @@ def rebate_lines(raw: DataFrame, partner_ids: DataFrame | None) -> DataFrame:
     is None or empty the unknown-partner rule is skipped. The id set is joined,
     not collected: Spark broadcasts it when its measured size is small and
     shuffles otherwise.
+
+    Texts are trimmed once in their own projection; every later expression
+    reads the trimmed columns, so no value is trimmed twice per line.
     """
-    df = normalize_headers(raw)
-    df = df.toDF(*[REBATE_RENAMES.get(c, c) for c in df.columns])
-    date_col = first_present(df, REBATE_DATE_ALIASES)
-    raw_date = F.col(date_col) if date_col else F.lit(None).cast("string")
-
-    def text(name: str) -> Column:
-        return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-    row_id = rebate_row_id(df)
-    trimmed_date = clean_text(raw_date)
-    lines = df.select(
-        clean_text(text("transaction_id")).alias("transaction_id"),
-        clean_id(text("affiliate_id")).alias("affiliate_id"),
-        clean_id(text("partner_id")).alias("partner_id"),
-        parse_date(raw_date).alias("tran_date"),
-        clean_text(text("memo")).alias("memo"),
-        parse_money(clean_text(text("net_amount"))).alias("net_amount"),
-        parse_money(clean_text(text("gross_sales"))).alias("gross_sales"),
+    df, date_col = _rebate_layout(raw)
+    text_cols = ["transaction_id", "affiliate_id", "partner_id", "memo", "net_amount",
+                 "gross_sales"]
+    if date_col:
+        text_cols.append(date_col)
+    trimmed = df.select(
+        *[(trim_edges(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
+          for c in dict.fromkeys(text_cols)],
         (F.col("batch_id") if "batch_id" in df.columns else F.lit(None).cast("bigint"))
         .alias("batch_id"),
-        trimmed_date.alias("_date_text"),
-        row_id.alias("row_id"),
+    )
+    date_text = F.nullif(F.col(date_col), F.lit("")) if date_col \
+        else F.lit(None).cast("string")
+
+    def nonblank(c: str) -> Column:
+        return F.nullif(F.col(c), F.lit(""))
+
+    def id_text(c: str) -> Column:
+        return F.nullif(strip_float_suffix(c), F.lit(""))
+
+    lines = trimmed.select(
+        nonblank("transaction_id").alias("transaction_id"),
+        id_text("affiliate_id").alias("affiliate_id"),
+        id_text("partner_id").alias("partner_id"),
+        parse_date(date_text, trimmed=True).alias("tran_date"),
+        nonblank("memo").alias("memo"),
+        parse_money(nonblank("net_amount")).alias("net_amount"),
+        parse_money(nonblank("gross_sales")).alias("gross_sales"),
+        "batch_id",
+        date_text.isNotNull().alias("_has_date_text"),
+        rebate_row_id(df, trimmed=True).alias("row_id"),
     )
     lines = lines.select(
-        "*",
+        *[c for c in lines.columns if c != "_has_date_text"],
         F.col("affiliate_id").isNull().alias("_null_affiliate_id"),
         F.col("partner_id").isNull().alias("_null_partner_id"),
-        (F.col("_date_text").isNotNull() & F.col("tran_date").isNull()).alias("_bad_date"),
+        (F.col("_has_date_text") & F.col("tran_date").isNull()).alias("_bad_date"),
         F.coalesce(F.col("net_amount") < 0, F.lit(False)).alias("_negative_amount"),
-    ).drop("_date_text")
+    )
     if partner_ids is None:
         return lines.withColumn("_unrecognized_partner", F.lit(False))
     has_ids = partner_ids.agg((F.count(F.lit(1)) > 0).alias("_has_valid_ids"))
