@@ -220,16 +220,16 @@ def rebate_lines(raw: DataFrame, partner_ids: DataFrame | None) -> DataFrame:
         (F.col("_has_date_text") & F.col("tran_date").isNull()).alias("_bad_date"),
         F.coalesce(F.col("net_amount") < 0, F.lit(False)).alias("_negative_amount"),
     )
-    if partner_ids is None:
+    # The rule is skipped when the partner master has no valid id at all. That
+    # is a property of the small master table, settled with a one-row probe
+    # rather than a cross join carried through the fact's plan.
+    if partner_ids is None or not partner_ids.take(1):
         return lines.withColumn("_unrecognized_partner", F.lit(False))
-    has_ids = partner_ids.agg((F.count(F.lit(1)) > 0).alias("_has_valid_ids"))
-    joined = lines.join(partner_ids, lines.partner_id == partner_ids._valid_partner_id, "left") \
-        .crossJoin(F.broadcast(has_ids))
+    joined = lines.join(partner_ids, lines.partner_id == partner_ids._valid_partner_id, "left")
     return joined.withColumn(
         "_unrecognized_partner",
-        F.col("partner_id").isNotNull() & F.col("_valid_partner_id").isNull()
-        & F.col("_has_valid_ids"),
-    ).drop("_valid_partner_id", "_has_valid_ids")
+        F.col("partner_id").isNotNull() & F.col("_valid_partner_id").isNull(),
+    ).drop("_valid_partner_id")
 
 
 def flag_rebate_lines(lines: DataFrame) -> DataFrame:

@@ -57,18 +57,14 @@ def conform_rebate(silver: DataFrame) -> DataFrame:
     `tran_month`. That is a table-level decision, made with a one-row count
     broadcast into the projection rather than a per-row coalesce.
     """
-    has_month = silver.agg(F.count("rebate_month").alias("_months_present")) \
-        if "rebate_month" in silver.columns else None
-    rebate_month = _pick(silver, ("rebate_month",), "string")
-    tran_month = _pick(silver, ("tran_month",), "string")
-    base = silver
-    if has_month is not None:
-        base = silver.crossJoin(F.broadcast(has_month))
-        month = F.when(F.col("_months_present") > 0, rebate_month).otherwise(tran_month)
-    else:
-        month = tran_month
+    # Table-level rule, settled by a one-row probe: when the silver table
+    # writes rebate_month as a NULL literal the probe folds to an empty plan.
+    has_month = "rebate_month" in silver.columns and bool(
+        silver.where(F.col("rebate_month").isNotNull()).select("rebate_month").take(1))
+    month = _pick(silver, ("rebate_month",), "string") if has_month \
+        else _pick(silver, ("tran_month",), "string")
     flag = F.coalesce(_pick(silver, ("bad_data_flag",), "boolean"), F.lit(False))
-    return base.select(
+    return silver.select(
         _pick(silver, ("transaction_id",), "string").alias("transaction_id"),
         to_long_id(_pick(silver, AFFILIATE_ID_ALIASES, "string")).alias("affiliate_id"),
         to_long_id(_pick(silver, ("partner_id",), "string")).alias("partner_id"),
@@ -124,20 +120,47 @@ def latest_month(rebate: DataFrame, month: str = "rebate_month") -> DataFrame:
     return rebate.agg(F.max(month).alias("latest_month"))
 
 
-def affiliate_monthly_summary(rebate_g: DataFrame, affiliate_g: DataFrame) -> DataFrame:
+def shop_month_counts(rebate_g: DataFrame) -> DataFrame:
+    """Per shop id and month, NULL ids and months included: lines, amount sum and count,
+    distinct partners.
+
+    This is the one aggregate of the fact that the monthly summary, the latest
+    month and the KPI row all derive from, so a plan that needs several of
+    them shuffles the fact once and reuses the exchange.
+    """
+    return rebate_g.groupBy("affiliate_id", "rebate_month").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("net_amount").alias("_sum"),
+        F.count("net_amount").alias("_n"),
+        F.count_distinct("partner_id").alias("distinct_partner_count"),
+    )
+
+
+def latest_from_counts(shop_months: DataFrame) -> DataFrame:
+    """One row: the greatest month of the shop-month counts (NULL when none)."""
+    return shop_months.agg(F.max("rebate_month").alias("latest_month"))
+
+
+def resolved_latest(latest: DataFrame) -> DataFrame:
+    """The latest month computed once and held as a one-row local table.
+
+    Plans that filter on the current period then carry a constant instead of
+    re-deriving it from the fact at every use.
+    """
+    value = latest.collect()[0]["latest_month"]
+    return latest.sparkSession.createDataFrame([(value,)], "latest_month string")
+
+
+def affiliate_monthly_summary(rebate_g: DataFrame, affiliate_g: DataFrame,
+                              shop_months: DataFrame | None = None) -> DataFrame:
     """Per shop and month: lines, total, mean, distinct partners, name and parent.
 
     The fact is aggregated first and only the per-shop-month rows meet the
     shop dimension, so the chain shop's tenth of all lines is combined on the
     map side before any shuffle.
     """
-    monthly = rebate_g.where(F.col("affiliate_id").isNotNull() & F.col("rebate_month").isNotNull()) \
-        .groupBy("affiliate_id", "rebate_month").agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            F.sum("net_amount").alias("_sum"),
-            F.count("net_amount").alias("_n"),
-            F.count_distinct("partner_id").alias("distinct_partner_count"),
-        )
+    counts = shop_months if shop_months is not None else shop_month_counts(rebate_g)
+    monthly = counts.where(F.col("affiliate_id").isNotNull() & F.col("rebate_month").isNotNull())
     return summary_from_monthly(monthly, affiliate_g)
 
 
@@ -355,14 +378,21 @@ def partner_feed_health(rebate_g: DataFrame, partner_g: DataFrame,
     return feed_health_from_counts(partner_month_counts(rebate_g), partner_g, threshold)
 
 
-def kpi_summary(affiliate_g: DataFrame, rebate_g: DataFrame, declines: DataFrame,
+def kpi_summary(affiliate_g: DataFrame, shop_months: DataFrame, declines: DataFrame,
                 latest: DataFrame, run_ts: Column) -> DataFrame:
-    """Exactly one headline row, even on empty input: a cross join of one-row aggregates."""
+    """Exactly one headline row, even on empty input: a cross join of one-row aggregates.
+
+    Active shops and the latest month's total come from the shop-month counts
+    (`shop_month_counts`): one row per shop id and month, so counting the
+    non-NULL ids of the latest month counts distinct active shops, and the
+    NULL-id row keeps its amount in the total.
+    """
     total = affiliate_g.agg(F.count_distinct("affiliate_id").alias("total_affiliates"))
-    in_latest = rebate_g.join(F.broadcast(latest), F.col("rebate_month") == F.col("latest_month"))
+    in_latest = shop_months.join(F.broadcast(latest),
+                                 F.col("rebate_month") == F.col("latest_month"))
     active = in_latest.agg(
-        F.count_distinct("affiliate_id").alias("active_latest_month"),
-        F.coalesce(F.sum("net_amount"), F.lit(0)).cast(GOLD_MONEY)
+        F.count("affiliate_id").alias("active_latest_month"),
+        F.coalesce(F.sum("_sum"), F.lit(0)).cast(GOLD_MONEY)
         .alias("total_latest_month_rebates"),
     )
     alerts = declines.agg(F.count(F.lit(1)).alias("decline_alert_count"))

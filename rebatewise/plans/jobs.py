@@ -119,9 +119,11 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     rebate_g = monitoring.conform_rebate(silver["rebate"])
     affiliate_g = monitoring.conform_affiliate(silver["affiliate"])
     partner_g = monitoring.conform_partner(silver["partner"])
-    latest = monitoring.latest_month(rebate_g)
+    shop_months = monitoring.shop_month_counts(rebate_g)
+    latest = monitoring.latest_from_counts(shop_months)
 
-    summary_pq = write_dual(monitoring.affiliate_monthly_summary(rebate_g, affiliate_g),
+    summary_pq = write_dual(monitoring.affiliate_monthly_summary(rebate_g, affiliate_g,
+                                                                 shop_months),
                             out_dir, "affiliate_monthly_summary")
     summary = spark.read.parquet(summary_pq)
     missing_pq = write_dual(monitoring.missing_recent_activity(affiliate_g, summary, latest),
@@ -130,8 +132,8 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     health_pq = write_dual(monitoring.partner_feed_health(rebate_g, partner_g), out_dir,
                            "partner_feed_health")
     declines = spark.read.parquet(decline_pq)
-    kpi_pq = write_dual(monitoring.kpi_summary(affiliate_g, rebate_g, declines, latest, run_col),
-                        out_dir, "kpi_summary")
+    kpi_pq = write_dual(monitoring.kpi_summary(affiliate_g, shop_months, declines, latest,
+                                               run_col), out_dir, "kpi_summary")
     recon = monitoring.rebate_reconciliation(rebate_g, affiliate_g)
     tiers = Observation("unknown_tiers")
     observed = recon.observe(tiers, F.count_if(~F.coalesce(F.col("_tier_known"), F.lit(False)))

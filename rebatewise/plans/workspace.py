@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.operators import cleaning, marts, monitoring
+from rebatewise.session import materialize
 from rebatewise.sources.feeds import read_feed
 
 RUN_TS_CONF = "rebatewise.run.timestamp"
@@ -36,10 +37,11 @@ class Workspace:
     """All layers derived from the feeds of `data_dir`, built lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 run_ts: dt.datetime | None = None) -> None:
+                 run_ts: dt.datetime | None = None, materialize: bool = True) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.run_ts = run_ts or run_timestamp(spark)
+        self.materialize = materialize
 
     @property
     def run_col(self) -> Column:
@@ -79,7 +81,18 @@ class Workspace:
 
     @cached_property
     def silver_rebate(self) -> DataFrame:
-        return cleaning.collapse_repeats(self.rebate_lines, self.run_col)
+        """De-repeated silver lines.
+
+        Most gold products read this table several times (monthly counts,
+        latest month, partner months, reconciliation). With `materialize` it
+        is written once as Parquet into the shared folder, so each plan reads
+        only the columns it needs from the written lines instead of re-running
+        the de-duplication shuffle, and a lost executor recomputes from there.
+        """
+        silver = cleaning.collapse_repeats(self.rebate_lines, self.run_col)
+        if self.materialize:
+            silver = materialize(silver, "silver_rebate")
+        return silver
 
     @cached_property
     def silver_ledger(self) -> DataFrame:
@@ -99,13 +112,19 @@ class Workspace:
     def partner_g(self) -> DataFrame:
         return monitoring.conform_partner(self.silver_partner)
 
+    @cached_property
+    def shop_months(self) -> DataFrame:
+        return monitoring.shop_month_counts(self.rebate_g)
+
     @cached_property
     def latest(self) -> DataFrame:
-        return monitoring.latest_month(self.rebate_g)
+        latest = monitoring.latest_from_counts(self.shop_months)
+        return monitoring.resolved_latest(latest) if self.materialize else latest
 
     @cached_property
     def summary(self) -> DataFrame:
-        return monitoring.affiliate_monthly_summary(self.rebate_g, self.affiliate_g)
+        return monitoring.affiliate_monthly_summary(self.rebate_g, self.affiliate_g,
+                                                    self.shop_months)
 
     @cached_property
     def outliers(self) -> DataFrame:
@@ -118,11 +137,7 @@ class Workspace:
     @cached_property
     def silent_records(self) -> DataFrame:
         return monitoring.silent_latest_month(self.silver_affiliate, self.silver_rebate,
-                                              self.latest_silver, self.run_col)
-
-    @cached_property
-    def latest_silver(self) -> DataFrame:
-        return monitoring.latest_month(self.silver_rebate, "tran_month")
+                                              self.latest, self.run_col)
 
     @cached_property
     def declines(self) -> DataFrame:
@@ -134,7 +149,7 @@ class Workspace:
 
     @cached_property
     def kpis(self) -> DataFrame:
-        return monitoring.kpi_summary(self.affiliate_g, self.rebate_g, self.declines,
+        return monitoring.kpi_summary(self.affiliate_g, self.shop_months, self.declines,
                                       self.latest, self.run_col)
 
     @cached_property

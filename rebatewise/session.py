@@ -71,3 +71,18 @@ def dataset_tag(data_dir: str) -> str:
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     h = hashlib.sha256(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:8]
     return f"{base}-{h}"
+
+
+def materialize(df, name: str):
+    """Writes `df` once as Parquet under the shared folder and returns the re-read table.
+
+    Used where a plan would otherwise recompute an expensive intermediate
+    several times. The written copy is columnar, so later plans read only
+    the columns they need, and the lineage is cut at this point. Each call
+    writes to a new folder, so concurrent runs never share files.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -91,7 +91,7 @@ def test_kpi_one_row_on_empty_input(spark):
     latest = monitoring.latest_month(empty_r)
     summary = monitoring.affiliate_monthly_summary(empty_r, empty_a)
     declines = monitoring.decline_flags(summary, latest)
-    row = monitoring.kpi_summary(empty_a, empty_r, declines, latest,
+    row = monitoring.kpi_summary(empty_a, monitoring.shop_month_counts(empty_r), declines, latest,
                                  F.lit(dt.datetime(2026, 1, 1)).cast("timestamp")).collect()
     assert len(row) == 1
     r = row[0]
