@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, LongType, StringType,
                                StructField, StructType, TimestampType)
@@ -135,13 +135,13 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     kpi_pq = write_dual(monitoring.kpi_summary(affiliate_g, shop_months, declines, latest,
                                                run_col), out_dir, "kpi_summary")
     recon = monitoring.rebate_reconciliation(rebate_g, affiliate_g)
-    tiers = Observation("unknown_tiers")
-    observed = recon.observe(tiers, F.count_if(~F.coalesce(F.col("_tier_known"), F.lit(False)))
-                             .alias("unknown_tier_lines"))
-    recon_pq = write_dual(monitoring.reconciliation_output(observed), out_dir,
+    recon_pq = write_dual(monitoring.reconciliation_output(recon), out_dir,
                           "rebate_reconciliation")
-    log.warning("rebate lines with a tier outside the rate table or none: %s",
-                tiers.get.get("unknown_tier_lines"))
+    # A separate one-row aggregate rather than DataFrame.observe: an observation
+    # registered on the session breaks later RDD-based jobs (Spark ML
+    # evaluators) in the same session on Spark 4.1.
+    unknown = monitoring.unknown_tier_lines(recon).collect()[0][0]
+    log.warning("rebate lines with a tier outside the rate table or none: %s", unknown)
 
     outliers = monitoring.volume_outliers(summary)
     silent = monitoring.silent_latest_month(

@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebatewise.operators import cleaning, marts, monitoring
-from rebatewise.session import materialize
-from rebatewise.sources.feeds import read_feed
+from rebatewise.session import input_signature, write_scratch
+from rebatewise.sources.feeds import path_exists, read_feed, table_path
 
 RUN_TS_CONF = "rebatewise.run.timestamp"
 
+# Written intermediates per (application, name, input signature), reused
+# while the inputs are unchanged.
+_WRITTEN: dict[tuple, str] = {}
+
 
 def run_timestamp(spark: SparkSession) -> dt.datetime:
     """The run time stamped on ledger records and KPI rows.
@@ -47,6 +51,20 @@ class Workspace:
     def run_col(self) -> Column:
         return F.lit(self.run_ts).cast("timestamp")
 
+    def _reuse(self, name: str, df: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
+        """`df` written once as Parquet per application and input signature, then re-read.
+
+        `df` must not depend on the run time. Later workspaces over the same,
+        unchanged input tables read the written copy instead of recomputing.
+        """
+        key = (self.spark.sparkContext.applicationId, name,
+               input_signature(self.spark, [table_path(self.data_dir, t) for t in inputs]))
+        path = _WRITTEN.get(key)
+        if path is None or not path_exists(self.spark, path):
+            path = write_scratch(df, name)
+            _WRITTEN[key] = path
+        return self.spark.read.parquet(path)
+
     # -- bronze -------------------------------------------------------------
     @cached_property
     def partner_raw(self) -> DataFrame:
@@ -75,9 +93,13 @@ class Workspace:
 
     @cached_property
     def rebate_lines(self) -> DataFrame:
-        """Cleaned, flagged rebate lines, one per delivered line."""
+        """Cleaned, flagged rebate lines, one per delivered line (written once when
+        materializing, since the ledger, silver and delivery analyses all start here)."""
         ids = cleaning.valid_partner_ids(self.silver_partner)
-        return cleaning.flag_rebate_lines(cleaning.rebate_lines(self.rebate_raw, ids))
+        lines = cleaning.flag_rebate_lines(cleaning.rebate_lines(self.rebate_raw, ids))
+        if not self.materialize:
+            return lines
+        return self._reuse("rebate_lines", lines, ("rebate_feed", "partner_feed"))
 
     @cached_property
     def silver_rebate(self) -> DataFrame:
@@ -88,16 +110,25 @@ class Workspace:
         is written once as Parquet into the shared folder, so each plan reads
         only the columns it needs from the written lines instead of re-running
         the de-duplication shuffle, and a lost executor recomputes from there.
+        Within one Spark application the written lines are reused by later
+        workspaces over the same, unchanged inputs; the run time is not part
+        of the written copy and is added on read.
         """
         silver = cleaning.collapse_repeats(self.rebate_lines, self.run_col)
-        if self.materialize:
-            silver = materialize(silver, "silver_rebate")
-        return silver
+        if not self.materialize:
+            return silver
+        written = self._reuse("silver_rebate", silver.drop("load_timestamp"),
+                              ("rebate_feed", "partner_feed"))
+        return written.select(*[self.run_col.alias(c) if c == "load_timestamp" else F.col(c)
+                                for c in silver.columns])
 
     @cached_property
     def silver_ledger(self) -> DataFrame:
-        return cleaning.silver_exception_ledger(self.partner_raw, self.affiliate_raw,
-                                                self.rebate_raw, self.run_col)
+        from rebatewise.operators.ledger import ledger_records
+        return cleaning.partner_exceptions(self.partner_raw, self.run_col) \
+            .unionByName(cleaning.affiliate_exceptions(self.affiliate_raw, self.run_col)) \
+            .unionByName(ledger_records(self.rebate_lines, cleaning.REBATE_RULES, "rebate",
+                                        self.run_col))
 
     # -- gold ---------------------------------------------------------------
     @cached_property
@@ -185,7 +216,10 @@ class Workspace:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return marts.classified_rebates(self.staged)
+        classified = marts.classified_rebates(self.staged)
+        if not self.materialize:
+            return classified
+        return self._reuse("classified_rebates", classified, ("rebate_feed",))
 
     @cached_property
     def payouts(self) -> DataFrame:

@@ -73,16 +73,45 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{h}"
 
 
-def materialize(df, name: str):
-    """Writes `df` once as Parquet under the shared folder and returns the re-read table.
+def write_scratch(df, name: str) -> str:
+    """Writes `df` once as Parquet to a new folder under the shared folder; returns the path.
 
-    Used where a plan would otherwise recompute an expensive intermediate
-    several times. The written copy is columnar, so later plans read only
-    the columns they need, and the lineage is cut at this point. Each call
-    writes to a new folder, so concurrent runs never share files.
+    Each call writes to a new folder, so concurrent runs never share files.
     """
     import uuid
     spark = df.sparkSession
     path = work_path(spark, "materialized", f"{name}-{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return path
+
+
+def materialize(df, name: str):
+    """Writes `df` once as Parquet under the shared folder and returns the re-read table.
+
+    Used where a plan would otherwise recompute an expensive intermediate
+    several times. The written copy is columnar, so later plans read only
+    the columns they need, and the lineage is cut at this point.
+    """
+    return df.sparkSession.read.parquet(write_scratch(df, name))
+
+
+def input_signature(spark: SparkSession, paths) -> tuple:
+    """Identity of input tables: per path its byte size, file count and folder time.
+
+    One metadata call per table (no file listing through Python), enough to
+    tell when a table was rewritten or extended.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            out.append((p, None))
+            continue
+        summary = fs.getContentSummary(hp)
+        status = fs.getFileStatus(hp)
+        out.append((fs.makeQualified(hp).toString(), summary.getLength(),
+                    summary.getFileCount(), status.getModificationTime()))
+    return tuple(out)
