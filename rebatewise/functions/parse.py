@@ -92,6 +92,20 @@ def months_between_months(later: Column | str, earlier: Column | str) -> Column:
 
 
 def month_end_instant(m: Column | str) -> Column:
-    """First instant of the month after the `yyyy-MM` month, as a TIMESTAMP."""
+    """First instant (UTC) of the month after the `yyyy-MM` month, as a TIMESTAMP.
+
+    Built from the day number since the epoch, so the result does not depend
+    on the session time zone.
+    """
+    return F.timestamp_seconds(month_end_epoch_seconds(m))
+
+
+def month_end_epoch_seconds(m: Column | str) -> Column:
+    """Epoch seconds of the first UTC instant of the month after the `yyyy-MM` month."""
     start = F.to_date(F.concat(_col(m), F.lit("-01")), "yyyy-MM-dd")
-    return F.add_months(start, 1).cast("timestamp")
+    return F.unix_date(F.add_months(start, 1)).cast("bigint") * 86400
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since the epoch of an instant, with fractions, independent of time zone."""
+    return F.unix_micros(_col(ts).cast("timestamp")) / 1e6

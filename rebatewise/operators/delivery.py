@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebatewise.functions.hashing import line_identity
-from rebatewise.functions.parse import month_end_instant, month_of, months_between_months
+from rebatewise.functions.parse import (epoch_seconds, month_end_epoch_seconds, month_of,
+                                        months_between_months)
 from rebatewise.operators.cleaning import REBATE_LINE_KEY
 
 SECONDS_PER_DAY = 86400.0
@@ -27,8 +28,8 @@ def with_line_identity(lines: DataFrame) -> DataFrame:
 
 def file_lag_days(batches: DataFrame) -> DataFrame:
     """Each file with its lag: days from the end of its period month to arrival."""
-    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
-           - F.unix_micros(month_end_instant("period_month"))) / (SECONDS_PER_DAY * 1e6)
+    lag = (epoch_seconds("received_at") - month_end_epoch_seconds("period_month")) \
+        / SECONDS_PER_DAY
     return batches.withColumn("lag_days", lag.cast("double"))
 
 
@@ -134,8 +135,8 @@ def on_time_lines(first: DataFrame, grace_days: int = ON_TIME_DAYS) -> DataFrame
     """
     dated = first.where(F.col("tran_date").isNotNull()) \
         .withColumn("purchase_month", month_of("tran_date"))
-    deadline = month_end_instant("purchase_month") + F.make_interval(days=F.lit(grace_days))
-    on_time = F.col("received_at") <= deadline
+    deadline = month_end_epoch_seconds("purchase_month") + grace_days * 86400
+    on_time = epoch_seconds("received_at") <= deadline
     return dated.groupBy("partner_id", "purchase_month").agg(
         F.count_if(on_time).cast("bigint").alias("on_time_lines"),
         F.count_if(~on_time | F.col("received_at").isNull()).cast("bigint").alias("late_lines"),
