@@ -107,3 +107,47 @@ def top_shops_per_month(summary: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(
         "rebate_month", F.col("rank").cast("int").alias("rank"), "affiliate_id",
         "affiliate_name", "total_rebate_amount")
+
+
+def partner_share_by_shop(rebate_g: DataFrame) -> DataFrame:
+    """Per shop, month and partner: lines, rebate total and the partner's share of the
+    shop-month total.
+
+    Lines are aggregated to one row per (shop, month, partner) first; the
+    share then comes from a window over those few rows per shop-month. A
+    NULL partner forms its own group; the share is NULL when the shop-month
+    total is 0.
+    """
+    per = rebate_g.where(F.col("affiliate_id").isNotNull() & F.col("rebate_month").isNotNull()) \
+        .groupBy("affiliate_id", "rebate_month", "partner_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.coalesce(F.sum("net_amount"), F.lit(0)).cast(GOLD_MONEY).alias("partner_amount"))
+    shop_total = F.sum("partner_amount").over(Window.partitionBy("affiliate_id", "rebate_month"))
+    return per.select(
+        "affiliate_id", "rebate_month", "partner_id", "lines", "partner_amount",
+        shop_total.cast(GOLD_MONEY).alias("shop_month_amount"),
+    ).withColumn("partner_share", F.when(F.col("shop_month_amount") != 0,
+                                         F.col("partner_amount").cast("double")
+                                         / F.col("shop_month_amount").cast("double")))
+
+
+def tier_rate_drift(recon_lines: DataFrame) -> DataFrame:
+    """Per program tier and month: paid rebates against gross sales, next to the tier rate.
+
+    `recon_lines` are rebate lines with `_tier` (whole-number tier or NULL),
+    `_rate` (the rate the tier pays), gross sales and the paid amount; only
+    lines with both amounts known count.
+    """
+    known = recon_lines.where(F.col("gross_sales").isNotNull() & F.col("net_amount").isNotNull()
+                              & F.col("rebate_month").isNotNull())
+    agg = known.groupBy(F.col("_tier").alias("program_tier"), "rebate_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("gross_sales").cast(GOLD_MONEY).alias("gross_total"),
+        F.sum("net_amount").cast(GOLD_MONEY).alias("paid_total"),
+        F.max("_rate").cast("double").alias("tier_rate"),
+    )
+    effective = F.when(F.col("gross_total") != 0,
+                       F.col("paid_total").cast("double") / F.col("gross_total").cast("double"))
+    return agg.select("program_tier", "rebate_month", "lines", "gross_total", "paid_total",
+                      effective.alias("paid_rate"), "tier_rate",
+                      (effective - F.col("tier_rate")).alias("rate_gap"))

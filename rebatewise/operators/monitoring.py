@@ -434,6 +434,7 @@ def rebate_reconciliation(rebate_g: DataFrame, affiliate_g: DataFrame,
     expected = (F.col("gross_sales") * rate).cast(GOLD_MONEY)
     return joined.select(
         "affiliate_id", "partner_id", "rebate_month",
+        "gross_sales", "net_amount", "_tier", rate.alias("_rate"),
         expected.alias("expected_amount"),
         F.col("net_amount").alias("actual_amount"),
         # Narrow the expected amount first: decimal(38,8) minus decimal(28,8)
@@ -445,7 +446,9 @@ def rebate_reconciliation(rebate_g: DataFrame, affiliate_g: DataFrame,
 
 
 def reconciliation_output(recon: DataFrame) -> DataFrame:
-    return recon.drop("_tier_known")
+    """The published reconciliation columns."""
+    return recon.select("affiliate_id", "partner_id", "rebate_month", "expected_amount",
+                        "actual_amount", "gap_amount")
 
 
 def unknown_tier_lines(recon: DataFrame) -> DataFrame:

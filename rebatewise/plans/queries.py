@@ -144,6 +144,14 @@ def reconciliation_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.reconciliation_by_partner(_ws(spark, data_dir).reconciliation)
 
 
+def partner_share_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.partner_share_by_shop(_ws(spark, data_dir).rebate_g)
+
+
+def tier_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.tier_rate_drift(_ws(spark, data_dir).reconciliation_full)
+
+
 def monthly_shop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_shop_activity(_ws(spark, data_dir).summary)
 
