@@ -40,7 +40,15 @@ rl_text AS (
          NULLIF(regexp_replace(memo, '@EDGE@', '', 'g'), '') AS memo,
          TRY_CAST(regexp_replace(NULLIF(regexp_replace(net_amount, '@EDGE@', '', 'g'), ''), '[$,\s]', '', 'g') AS DECIMAL(28,8)) AS net_amount,
          TRY_CAST(regexp_replace(NULLIF(regexp_replace(gross_sales, '@EDGE@', '', 'g'), ''), '[$,\s]', '', 'g') AS DECIMAL(28,8)) AS gross_sales,
-         batch_id
+         batch_id,
+         'rebate_' || substr(sha256(coalesce(
+             NULLIF(concat_ws('|', NULLIF(regexp_replace(transaction_id, '@EDGE@', '', 'g'), ''),
+                                   NULLIF(regexp_replace(partner_id, '@EDGE@', '', 'g'), ''),
+                                   NULLIF(regexp_replace(memo, '@EDGE@', '', 'g'), ''),
+                                   NULLIF(regexp_replace(net_amount, '@EDGE@', '', 'g'), '')), ''),
+             NULLIF(concat_ws('|', NULLIF(regexp_replace(affiliate_id, '@EDGE@', '', 'g'), ''),
+                                   NULLIF(regexp_replace(transaction_date, '@EDGE@', '', 'g'), '')), ''),
+             '')), 1, 16) AS row_id
   FROM rebate_feed
 ),
 rl_dated AS (
@@ -246,4 +254,74 @@ mart_summary AS (
   LEFT JOIN classified r ON a.affiliate_id = r.affiliate_id
   LEFT JOIN partner_dim p ON r.partner_id = p.partner_id
   GROUP BY a.affiliate_id, a.affiliate_name, a.state, a.program_tier
+),
+silver_ledger_rows AS (
+  SELECT 'partner_' || substr(sha256(coalesce(NULLIF(concat_ws('|',
+             NULLIF(regexp_replace(partner_id, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(partner_name, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(partner_type, '@EDGE@', '', 'g'), '')), ''), '')), 1, 16) AS row_id,
+         'partner' AS source, 'null_partner_id' AS error_type, 'HIGH' AS severity, 'partner_id' AS field
+  FROM partner_feed
+  WHERE NULLIF(regexp_replace(regexp_replace(partner_id, '@EDGE@', '', 'g'), '\.0$', ''), '') IS NULL
+  UNION ALL
+  SELECT 'affiliate_' || substr(sha256(coalesce(NULLIF(concat_ws('|',
+             NULLIF(regexp_replace(affiliate_id, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(affiliate_name, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(parent_id, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(state, '@EDGE@', '', 'g'), ''),
+             NULLIF(regexp_replace(program_tier_id_tier, '@EDGE@', '', 'g'), '')), ''), '')), 1, 16),
+         'affiliate', 'null_affiliate_id', 'HIGH', 'affiliate_id'
+  FROM affiliate_feed
+  WHERE NULLIF(regexp_replace(regexp_replace(affiliate_id, '@EDGE@', '', 'g'), '\.0$', ''), '') IS NULL
+  UNION ALL
+  SELECT row_id, 'rebate', 'null_affiliate_id', 'HIGH', 'affiliate_id' FROM rebate_lines WHERE r_null_affiliate_id
+  UNION ALL
+  SELECT row_id, 'rebate', 'null_partner_id', 'HIGH', 'partner_id' FROM rebate_lines WHERE r_null_partner_id
+  UNION ALL
+  SELECT row_id, 'rebate', 'bad_date', 'HIGH', 'tran_date' FROM rebate_lines WHERE r_bad_date
+  UNION ALL
+  SELECT row_id, 'rebate', 'negative_amount', 'MEDIUM', 'net_amount' FROM rebate_lines WHERE r_negative_amount
+  UNION ALL
+  SELECT row_id, 'rebate', 'unrecognized_partner', 'MEDIUM', 'partner_id' FROM rebate_lines WHERE r_unrecognized_partner
+),
+gold_ledger_rows AS (
+  SELECT * FROM silver_ledger_rows
+  UNION ALL
+  SELECT 'rebate_' || substr(sha256(CAST(affiliate_id AS VARCHAR) || '|' || rebate_month), 1, 16),
+         'rebate', 'volume_outlier', 'MEDIUM', 'total_rebate_amount'
+  FROM outliers
+  UNION ALL
+  SELECT 'affiliate_' || substr(sha256(concat_ws('|', a.affiliate_id, l.latest_month)), 1, 16),
+         'affiliate', 'silent_shop', 'LOW', 'affiliate_id'
+  FROM silver_affiliate a CROSS JOIN latest l
+  WHERE l.latest_month IS NOT NULL
+    AND (a.affiliate_id IS NULL OR a.affiliate_id NOT IN (
+         SELECT affiliate_id FROM silver_rebate WHERE tran_month = l.latest_month AND affiliate_id IS NOT NULL))
+),
+not_null_counts AS (
+  SELECT 'rebate_feed' AS model, 'transaction_id' AS column_name, count(*) FILTER (WHERE transaction_id IS NULL) AS v FROM rebate_feed
+  UNION ALL SELECT 'affiliate_feed', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM affiliate_feed
+  UNION ALL SELECT 'partner_feed', 'partner_id', count(*) FILTER (WHERE partner_id IS NULL) FROM partner_feed
+  UNION ALL SELECT 'staged_transactions', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL) FROM staged
+  UNION ALL SELECT 'staged_transactions', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM staged
+  UNION ALL SELECT 'staged_affiliates', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM affiliate_feed
+  UNION ALL SELECT 'staged_partners', 'partner_id', count(*) FILTER (WHERE partner_id IS NULL) FROM partner_feed
+  UNION ALL SELECT 'classified_rebates', 'unique_key', count(*) FILTER (WHERE unique_key IS NULL) FROM classified
+  UNION ALL SELECT 'affiliate_dimension', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM affiliate_dim
+  UNION ALL SELECT 'partner_dimension', 'partner_id', count(*) FILTER (WHERE partner_id IS NULL) FROM partner_dim
+  UNION ALL SELECT 'partner_dimension_mart', 'partner_id', count(*) FILTER (WHERE partner_id IS NULL) FROM partner_dim
+  UNION ALL SELECT 'payout_fact', 'rebate_payout_id', count(*) FILTER (WHERE rebate_payout_id IS NULL) FROM payouts
+  UNION ALL SELECT 'payout_fact', 'partner_id', count(*) FILTER (WHERE partner_id IS NULL) FROM payouts
+  UNION ALL SELECT 'payout_fact', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM payouts
+  UNION ALL SELECT 'affiliate_summary_mart', 'affiliate_id', count(*) FILTER (WHERE affiliate_id IS NULL) FROM mart_summary
+),
+repeated AS (
+  SELECT 'staged_affiliates' AS model, 'affiliate_id' AS column_name, affiliate_id AS value, count(*) AS occurrences FROM affiliate_feed WHERE affiliate_id IS NOT NULL GROUP BY affiliate_id HAVING count(*) > 1
+  UNION ALL SELECT 'staged_partners', 'partner_id', partner_id, count(*) FROM partner_feed WHERE partner_id IS NOT NULL GROUP BY partner_id HAVING count(*) > 1
+  UNION ALL SELECT 'classified_rebates', 'unique_key', unique_key, count(*) FROM classified WHERE unique_key IS NOT NULL GROUP BY unique_key HAVING count(*) > 1
+  UNION ALL SELECT 'affiliate_dimension', 'affiliate_id', affiliate_id, count(*) FROM affiliate_dim WHERE affiliate_id IS NOT NULL GROUP BY affiliate_id HAVING count(*) > 1
+  UNION ALL SELECT 'partner_dimension', 'partner_id', partner_id, count(*) FROM partner_dim WHERE partner_id IS NOT NULL GROUP BY partner_id HAVING count(*) > 1
+  UNION ALL SELECT 'partner_dimension_mart', 'partner_id', partner_id, count(*) FROM partner_dim WHERE partner_id IS NOT NULL GROUP BY partner_id HAVING count(*) > 1
+  UNION ALL SELECT 'payout_fact', 'rebate_payout_id', rebate_payout_id, count(*) FROM payouts WHERE rebate_payout_id IS NOT NULL GROUP BY rebate_payout_id HAVING count(*) > 1
+  UNION ALL SELECT 'affiliate_summary_mart', 'affiliate_id', affiliate_id, count(*) FROM mart_summary WHERE affiliate_id IS NOT NULL GROUP BY affiliate_id HAVING count(*) > 1
 )
