@@ -17,8 +17,9 @@ EDGE_WHITESPACE_RE2 = (r"^[\s\x{000B}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x
 
 
 def _read(name: str) -> str:
-    return resources.files("rebatewise.plans").joinpath("sql", f"{name}.sql") \
-        .read_text(encoding="utf-8")
+    """Text of `sql/<name>.sql`; `name` may name a sub-folder, as in `timed/kpi_summary`."""
+    parts = f"{name}.sql".split("/")
+    return resources.files("rebatewise.plans").joinpath("sql", *parts).read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
@@ -28,6 +29,17 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
+def available_with_run_time() -> list[str]:
+    """Queries whose result carries the run time; their statements take it as `@RUN_TS@`."""
+    folder = resources.files("rebatewise.plans").joinpath("sql", "timed")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def load_with_run_time(name: str, run_ts: str) -> str:
+    """The statement of a run-time query, with the run time (ISO text) filled in."""
+    return load(f"timed/{name}").replace("@RUN_TS@", run_ts)
+
+
 def load(name: str) -> str:
     """The complete DuckDB statement for one query."""
     layers = "\n".join(line for line in _read("_layers").splitlines()

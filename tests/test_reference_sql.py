@@ -20,3 +20,24 @@ def test_matches_reference_on_sf001(spark, sf001, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_on_odd_rows(spark, odd, name):
     assert_same(getattr(queries, name)(spark, odd), odd, reference_sql.load(name))
+
+
+TIMED = reference_sql.available_with_run_time()
+RUN_TS = "2026-02-01 06:30:00"
+
+
+@pytest.fixture()
+def pinned_run_time(spark):
+    spark.conf.set("rebatewise.run.timestamp", RUN_TS.replace(" ", "T"))
+    yield
+    spark.conf.unset("rebatewise.run.timestamp")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TIMED)
+def test_run_time_queries_match_reference(spark, pinned_run_time, dataset, name):
+    from conftest import data_root
+    import os
+    d = os.path.join(data_root(), dataset)
+    assert_same(getattr(queries, name)(spark, d), d,
+                reference_sql.load_with_run_time(name, RUN_TS))
