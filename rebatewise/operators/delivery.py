@@ -1,14 +1,14 @@
 """Analyses of how rebate files were delivered: repeats, resends, lateness, lag.
 
-Lines are compared in their cleaned form (as silver compares them), through
-a SHA-256 identity of the cleaned values. Files are ordered by arrival time,
+Lines are compared in their cleaned form (as silver compares them), grouping
+on the cleaned columns themselves. Files are ordered by arrival time,
 then file id, using struct comparisons rather than a global ranking window,
 so no step funnels the manifest through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebatewise.functions.hashing import line_identity
@@ -54,8 +54,12 @@ def arrival_lag_quantiles(batches: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def duplicate_line_counts(flagged_lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per file: raw lines, distinct cleaned lines, and repeats within the file."""
-    per_line = with_line_identity(flagged_lines).groupBy("batch_id", "line_key") \
+    """Per file: raw lines, distinct cleaned lines, and repeats within the file.
+
+    Lines are grouped on the cleaned columns themselves (NULLs equal), which is
+    exact and needs no per-line hash.
+    """
+    per_line = flagged_lines.groupBy("batch_id", *REBATE_LINE_KEY) \
         .agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_line.groupBy("batch_id").agg(
         F.sum("_n").alias("raw_lines"), F.count(F.lit(1)).alias("distinct_lines"))
@@ -69,22 +73,21 @@ def duplicate_line_counts(flagged_lines: DataFrame, batches: DataFrame) -> DataF
 def resent_file_detection(flagged_lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Per file: lines, lines already delivered in an earlier file, and whether it is a resend.
 
-    Each line identity's first arrival is a min over (received_at, batch_id);
-    that aggregate combines map-side, and the per-(line, file) counts have at
-    most one row per file for any line, so even a line repeated across every
-    file stays small.
+    Lines are first counted per (file, cleaned line); a window per cleaned
+    line then finds its first arrival over (received_at, batch_id). That
+    window holds at most one row per file for any line, so even a line
+    repeated across every file stays small, and no join back is needed.
     """
     arrivals = batches.select("batch_id", F.col("received_at").cast("timestamp")
                               .alias("received_at"))
-    per_line_file = with_line_identity(flagged_lines).groupBy("batch_id", "line_key") \
+    per_line_file = flagged_lines.groupBy("batch_id", *REBATE_LINE_KEY) \
         .agg(F.count(F.lit(1)).alias("_n")).join(arrivals, "batch_id", "left")
-    first = per_line_file.groupBy("line_key").agg(
-        F.min(F.struct("received_at", "batch_id")).alias("_first"))
-    seen = per_line_file.join(first, "line_key")
-    earlier = F.struct("received_at", "batch_id") > F.col("_first")
+    arrival = F.struct("received_at", "batch_id")
+    first = F.min(arrival).over(Window.partitionBy(*REBATE_LINE_KEY))
+    seen = per_line_file.select("batch_id", "_n", (arrival > first).alias("_earlier_copy"))
     per_file = seen.groupBy("batch_id").agg(
-        F.sum("_n").alias("_lines"), F.sum(F.when(earlier, F.col("_n")).otherwise(0))
-        .alias("_seen"))
+        F.sum("_n").alias("_lines"),
+        F.sum(F.when(F.col("_earlier_copy"), F.col("_n")).otherwise(0)).alias("_seen"))
     joined = batches.join(per_file, "batch_id", "left")
     lines = F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint")
     seen_before = F.coalesce(F.col("_seen"), F.lit(0)).cast("bigint")
@@ -120,12 +123,11 @@ def first_arrivals(flagged_lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Each distinct cleaned line once, with the arrival time of its first-received copy."""
     arrivals = batches.select("batch_id", F.col("received_at").cast("timestamp")
                               .alias("received_at"))
-    keyed = with_line_identity(flagged_lines).join(arrivals, "batch_id", "left")
-    return keyed.groupBy("line_key").agg(
-        F.min(F.struct("received_at", "batch_id", "partner_id", "tran_date")).alias("_f")
-    ).select("line_key", F.col("_f.received_at").alias("received_at"),
-             F.col("_f.batch_id").alias("batch_id"), F.col("_f.partner_id").alias("partner_id"),
-             F.col("_f.tran_date").alias("tran_date"))
+    firsts = flagged_lines.join(arrivals, "batch_id", "left").groupBy(*REBATE_LINE_KEY).agg(
+        F.min(F.struct("received_at", "batch_id")).alias("_f"))
+    return with_line_identity(firsts).select(
+        "line_key", F.col("_f.received_at").alias("received_at"),
+        F.col("_f.batch_id").alias("batch_id"), "partner_id", "tran_date")
 
 
 def on_time_lines(first: DataFrame, grace_days: int = ON_TIME_DAYS) -> DataFrame:
