@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from rebatewise.operators import cleaning, contracts, marts, monitoring, quality
+from rebatewise.operators import cleaning, marts, monitoring, quality
 from rebatewise.plans.workspace import Workspace
 from rebatewise.sources.feeds import require_tables
 from rebatewise.sources.sinks import (parquet_path, read_ledger, read_or_empty, write_dual,
@@ -181,8 +181,9 @@ def marts_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         marts.affiliate_summary_mart(spark.table("affiliate_dimension"),
                                      spark.table("classified_rebates"), partners),
         out_dir, "affiliate_summary_mart")
-    report = run_data_tests(spark, ws, partners, spark.read.parquet(payout_pq),
-                            spark.read.parquet(summary_pq))
+    from rebatewise.plans import data_tests
+    report = data_tests.run_report(data_tests.declared_tests(
+        ws, partners, spark.read.parquet(payout_pq), spark.read.parquet(summary_pq)))
     write_dual(report, out_dir, "data_tests")
     return _counts(spark, [
         ("partner_dimension", _count(spark, partner_pq)),
@@ -191,45 +192,6 @@ def marts_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     ])
 
 
-def run_data_tests(spark: SparkSession, ws: Workspace, partners: DataFrame, payouts: DataFrame,
-                   summary: DataFrame) -> DataFrame:
-    """The 27 declared checks over stored marts and the views they came from."""
-    from rebatewise.plans.queries import COMBINATION_COLUMNS, RELATIONSHIP_CHECKS
-    not_null = contracts.not_null_violations({
-        "rebate_feed": (ws.rebate_raw, ["transaction_id"]),
-        "affiliate_feed": (ws.affiliate_raw, ["affiliate_id"]),
-        "partner_feed": (ws.partner_raw, ["partner_id"]),
-        "staged_transactions": (ws.staged, ["transaction_id", "affiliate_id"]),
-        "staged_affiliates": (ws.affiliate_raw, ["affiliate_id"]),
-        "staged_partners": (ws.partner_raw, ["partner_id"]),
-        "classified_rebates": (ws.classified, ["unique_key"]),
-        "affiliate_dimension": (ws.affiliate_dim, ["affiliate_id"]),
-        "partner_dimension": (ws.partner_dim, ["partner_id"]),
-        "partner_dimension_mart": (partners, ["partner_id"]),
-        "payout_fact": (payouts, ["rebate_payout_id", "partner_id", "affiliate_id"]),
-        "affiliate_summary_mart": (summary, ["affiliate_id"]),
-    })
-    unique_checks = [
-        ("staged_affiliates", ws.affiliate_raw, "affiliate_id"),
-        ("staged_partners", ws.partner_raw, "partner_id"),
-        ("classified_rebates", ws.classified, "unique_key"),
-        ("affiliate_dimension", ws.affiliate_dim, "affiliate_id"),
-        ("partner_dimension", ws.partner_dim, "partner_id"),
-        ("partner_dimension_mart", partners, "partner_id"),
-        ("payout_fact", payouts, "rebate_payout_id"),
-        ("affiliate_summary_mart", summary, "affiliate_id"),
-    ]
-    rel = contracts.orphans("staged_affiliate", ws.staged, "affiliate_id", ws.affiliate_raw,
-                            "affiliate_id").unionByName(
-        contracts.orphans("payout_partner", payouts, "partner_id", partners, "partner_id"))
-    return contracts.contract_report(
-        not_null, contracts.unique_violations(unique_checks),
-        [(m, c) for m, _, c in unique_checks],
-        contracts.unique_combination_violations(ws.staged, COMBINATION_COLUMNS),
-        "staged_transactions", ",".join(COMBINATION_COLUMNS), rel, RELATIONSHIP_CHECKS,
-        contracts.detection_alive(summary), "affiliate_summary_mart", "is_silent_shop")
-
-
 def feed_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Silver rebate lines written partitioned by month, as Parquet plus a CSV copy.
 

@@ -12,11 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rebatewise.operators import (activity, approx, cleaning, contracts, delivery, headers,
                                   ledger, models, monitoring, quality, reports)
-from rebatewise.plans import jobs
+from rebatewise.plans import data_tests, jobs
 from rebatewise.plans.workspace import Workspace
 from rebatewise.session import dataset_tag, work_path
 
@@ -268,63 +267,20 @@ def silent_flags_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- data contracts ----------------------------------------------------------
-def _not_null_checks(ws: Workspace) -> dict:
-    return {
-        "rebate_feed": (ws.rebate_raw, ["transaction_id"]),
-        "affiliate_feed": (ws.affiliate_raw, ["affiliate_id"]),
-        "partner_feed": (ws.partner_raw, ["partner_id"]),
-        "staged_transactions": (ws.staged, ["transaction_id", "affiliate_id"]),
-        "staged_affiliates": (ws.affiliate_raw, ["affiliate_id"]),
-        "staged_partners": (ws.partner_raw, ["partner_id"]),
-        "classified_rebates": (ws.classified, ["unique_key"]),
-        "affiliate_dimension": (ws.affiliate_dim, ["affiliate_id"]),
-        "partner_dimension": (ws.partner_dim, ["partner_id"]),
-        "partner_dimension_mart": (ws.partner_dim, ["partner_id"]),
-        "payout_fact": (ws.payouts, ["rebate_payout_id", "partner_id", "affiliate_id"]),
-        "affiliate_summary_mart": (ws.mart_summary, ["affiliate_id"]),
-    }
-
-
-def _unique_checks(ws: Workspace) -> list:
-    return [
-        ("staged_affiliates", ws.affiliate_raw, "affiliate_id"),
-        ("staged_partners", ws.partner_raw, "partner_id"),
-        ("classified_rebates", ws.classified, "unique_key"),
-        ("affiliate_dimension", ws.affiliate_dim, "affiliate_id"),
-        ("partner_dimension", ws.partner_dim, "partner_id"),
-        ("partner_dimension_mart", ws.partner_dim, "partner_id"),
-        ("payout_fact", ws.payouts, "rebate_payout_id"),
-        ("affiliate_summary_mart", ws.mart_summary, "affiliate_id"),
-    ]
-
-
-COMBINATION_COLUMNS = ["transaction_id", "partner_id", "memo"]
-RELATIONSHIP_CHECKS = [("staged_affiliate", "staged_transactions", "affiliate_id"),
-                       ("payout_partner", "payout_fact", "partner_id")]
-
-
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.not_null_violations(_not_null_checks(_ws(spark, data_dir)))
+    return data_tests.not_null_report(data_tests.declared_tests(_ws(spark, data_dir)))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.unique_violations(_unique_checks(_ws(spark, data_dir)))
+    return data_tests.unique_report(data_tests.declared_tests(_ws(spark, data_dir)))
 
 
 def unique_combination_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.unique_combination_violations(_ws(spark, data_dir).staged,
-                                                   COMBINATION_COLUMNS)
-
-
-def _relationships(ws: Workspace) -> DataFrame:
-    return contracts.orphans("staged_affiliate", ws.staged, "affiliate_id", ws.affiliate_raw,
-                             "affiliate_id").unionByName(
-        contracts.orphans("payout_partner", ws.payouts, "partner_id", ws.partner_dim,
-                          "partner_id"))
+    return data_tests.combination_report(data_tests.declared_tests(_ws(spark, data_dir)))
 
 
 def relationship_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _relationships(_ws(spark, data_dir))
+    return data_tests.declared_tests(_ws(spark, data_dir)).relationships
 
 
 def detection_alive_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,16 +288,7 @@ def detection_alive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = _ws(spark, data_dir)
-    return contracts.contract_report(
-        contracts.not_null_violations(_not_null_checks(ws)),
-        contracts.unique_violations(_unique_checks(ws)),
-        [(m, c) for m, _, c in _unique_checks(ws)],
-        contracts.unique_combination_violations(ws.staged, COMBINATION_COLUMNS),
-        "staged_transactions", ",".join(COMBINATION_COLUMNS),
-        _relationships(ws), RELATIONSHIP_CHECKS,
-        contracts.detection_alive(ws.mart_summary), "affiliate_summary_mart", "is_silent_shop",
-    )
+    return data_tests.run_report(data_tests.declared_tests(_ws(spark, data_dir)))
 
 
 # -- models ------------------------------------------------------------------
