@@ -52,17 +52,17 @@ def apply_session_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Root of the shared working folder for this session.
 
-    Read from `spark.checkpoint.dir`; if unset, the warehouse folder is used
-    and the checkpoint directory is pointed below it so `checkpoint()` works.
+    Read from `spark.checkpoint.dir`, which is fixed when the session starts.
+    Where it is unset, a folder below the warehouse serves instead, and the
+    context's checkpoint directory is pointed there so `checkpoint()` works.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_rebatewise"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rebatewise"
+    root = root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
