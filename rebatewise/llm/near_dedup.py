@@ -5,10 +5,10 @@
 2. Classes that agree in one band of MinHash samples are candidates. An odd sketch
    (the parity bitmap of all samples) estimates the similarity of two classes from
    the population count of an XOR, so that few candidates need their full sets.
-3. Candidates are confirmed on full sets, and links form components. This goes in
-   rounds: first with the least member of a band, then with the closest member of
-   another component, then all that is left between different components. Large
-   groups of copies melt into one component early and their pairs never arise.
+3. Candidates are confirmed on full sets, and links form components. First every class
+   is held against the least member of its band. What is left are pairs between
+   different components; they meet band by band, in blocks of bounded size. A large
+   group of copies melts into one component early, and its pairs are never written.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from rebatewise.llm.components import components
+from rebatewise.llm.grouped import whole_groups
 from rebatewise.llm.grouping import join_groups, spread
 from rebatewise.llm.shingles import Signer, shingle_sets
 from rebatewise.llm.textbytes import WordHasher, byte_view, slices
@@ -32,6 +33,18 @@ from rebatewise.session import materialize
 BROADCAST_IDS = 1_000_000
 #: Tasks over which the members of one band key are spread.
 PARTS = 8
+#: Members of one band key that meet in one task.
+BLOCK = 4096
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have so many percent of their union in common."""
+    if len(x) > len(y):
+        x, y = y, x
+    if 100 * len(x) < percent * len(y):
+        return False
+    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
 
 @dataclass(frozen=True)
@@ -82,8 +95,8 @@ class NearDuplicates:
         return sum(words[1:], words[0])
 
     # -- pairs --------------------------------------------------------------
-    def confirmed(self, docs: DataFrame, links: DataFrame) -> DataFrame:
-        """The links (a, b) whose full shingle sets are similar enough."""
+    def full_sets(self, docs: DataFrame, ids: DataFrame) -> DataFrame:
+        """(id, shingles) for the documents with these ids."""
         width = self.width
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,15 +107,19 @@ class NearDuplicates:
                     found = shingle_sets(data[at[i]:at[j]], at[i:j + 1] - at[i], width, hasher)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[i:j],
-                         pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                         pa.array([np.sort(s.view(np.int64)) for s in found], pa.list_(pa.int64()))],
                         ["id", "shingles"])
 
-        ids = materialize(links.select(F.col("a").alias("id"))
-                          .union(links.select(F.col("b").alias("id"))).distinct(), "candidate_ids")
+        ids = materialize(ids, "candidate_ids")
         if ids.count() <= BROADCAST_IDS:
             ids = F.broadcast(ids)
-        full = materialize(docs.join(ids, "id", "left_semi")
+        return materialize(docs.join(ids, "id", "left_semi")
                            .mapInArrow(sets, "id long, shingles array<long>"), "shingle_sets")
+
+    def confirmed(self, docs: DataFrame, links: DataFrame) -> DataFrame:
+        """The links (a, b) whose full shingle sets are similar enough."""
+        full = self.full_sets(docs, links.select(F.col("a").alias("id"))
+                              .union(links.select("b")).distinct())
         pairs = join_groups(links, full.select(F.col("id").alias("a"), F.col("shingles").alias("x")),
                             ["a"], by="b")
         pairs = join_groups(pairs, full.select(F.col("id").alias("b"), F.col("shingles").alias("y")),
@@ -131,35 +148,94 @@ class NearDuplicates:
                            .join(shared.withColumn("part", parts), ["band", "part"])
                            .select("band", "id", "centre"), "shared_bands")
 
-    def across(self, members: DataFrame, classes: DataFrame, labels: DataFrame,
-               most: int) -> DataFrame:
-        """Pairs in one band but in different components whose sketches are close.
+    def across(self, docs: DataFrame, members: DataFrame, classes: DataFrame,
+               labels: DataFrame) -> DataFrame:
+        """Links (a, b) between components, from the bands that hold more than one.
 
-        Every such pair has a member outside the component of its band's least member;
-        only those outsiders are compared with the rest of the band.
+        The members of a band meet in blocks of at most BLOCK, two blocks at a time.
+        Sketches pick the pairs worth a look, each in the first band that it shares;
+        the members of such pairs then meet again with their full sets. Of the links
+        found in a block only those are returned that connect something new.
         """
+        most, percent = self.signer().farthest(self.percent / 100), self.percent
         label = labels.select(F.col("node").alias("id"), "component")
-        known = classes.join(label, "id", "left") \
-            .select("id", "sketch", F.coalesce("component", "id").alias("component"))
-        mixed = members.join(known.drop("sketch"), "id")
-        bands = mixed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                          F.min_by("component", "id").alias("main")) \
-            .filter("x < y").select("band", "main")
-        mixed = materialize(join_groups(members, bands, ["band"], by="id").filter("main IS NOT NULL")
-                            .join(known, "id"), "mixed_bands")
-        every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-        out = mixed.filter("component != main").select(
-            "band", F.col("id").alias("a"), F.col("component").alias("a_component"),
-            F.col("sketch").alias("a_sketch"), every.alias("part"))
-        rest = mixed.select(
-            F.col("band").alias("band_b"), F.col("id").alias("b"), F.col("sketch").alias("b_sketch"),
-            F.col("component").alias("b_component"), spread("id", parts=PARTS).alias("part_b"),
-            (F.col("component") == F.col("main")).alias("inside"))
-        apart = self.apart("a_sketch", "b_sketch")
-        return out.join(rest, (F.col("band") == F.col("band_b")) & (F.col("part") == F.col("part_b"))
-                        & (F.col("a_component") != F.col("b_component"))
-                        & (F.col("inside") | (F.col("a") < F.col("b"))) & (apart <= most)) \
-            .select("a", "b", apart.alias("apart"))
+        known = classes.join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        bands = members.join(known.select("id", "component"), "id").groupBy("band") \
+            .agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                 F.count("*").alias("n")).filter("x < y") \
+            .select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+        mixed = join_groups(members.select("band", "id"), bands, ["band"], by="id") \
+            .filter("blocks IS NOT NULL")
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        mixed = mixed.withColumn("block", block) \
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+            .select("band", "id", "block", F.least("block", "other").alias("i"),
+                    F.greatest("block", "other").alias("j"))
+
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, bounds in whole_groups(batches, ["band", "i", "j"]):
+                n = len(rows)
+                ids, comp, block, i, j, band = (rows.column(c).to_numpy() for c in
+                                                ("id", "component", "block", "i", "j", "band"))
+                sketch, keys = (rows.column(c).combine_chunks().flatten().to_numpy().reshape(n, -1)
+                                for c in ("sketch", "bands"))
+                partners: list[np.ndarray] = [ids[:0]] * n
+                needed = np.zeros(n, bool)
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    for x in range(a, b - 1):
+                        y = np.arange(x + 1, b)
+                        y = y[comp[y] != comp[x]]
+                        if i[x] != j[x]:
+                            y = y[block[y] != block[x]]
+                        y = y[np.bitwise_count(sketch[y] ^ sketch[x]).sum(axis=1) <= most]
+                        if len(y):
+                            first = (keys[y] == keys[x]).argmax(axis=1)
+                            y = y[keys[x][first] == band[x]]
+                        if len(y):
+                            partners[x] = ids[y]
+                            needed[x] = True
+                            needed[y] = True
+                at = np.flatnonzero(needed)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(v[at]) for v in (band, i, j, ids, comp)),
+                     pa.array([partners[k] for k in at], pa.list_(pa.int64()))],
+                    ["band", "i", "j", "id", "component", "partners"])
+
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, bounds in whole_groups(batches, ["band", "i", "j"]):
+                ids, comp = rows.column("id").to_numpy(), rows.column("component").to_numpy()
+                sets, partners = rows.column("shingles"), rows.column("partners")
+                found = []
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    root = {int(c): int(c) for c in comp[a:b]}
+
+                    def top(c: int, root: dict[int, int] = root) -> int:
+                        while root[c] != c:
+                            root[c] = c = root[root[c]]
+                        return c
+
+                    own: dict[int, list[tuple[int, np.ndarray]]] = {}
+                    for k in range(a, b):
+                        own.setdefault(int(ids[k]), []).append(
+                            (int(comp[k]), sets[k].values.to_numpy()))
+                    for k in range(a, b):
+                        x = sets[k].values.to_numpy() if len(partners[k]) else None
+                        for other in partners[k].values.to_numpy() if x is not None else ():
+                            for c, y in own[int(other)]:
+                                if top(c) != top(int(comp[k])) and similar(x, y, percent):
+                                    root[top(c)] = top(int(comp[k]))
+                                    found.append((int(ids[k]), int(other)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[s] for f in found], pa.int64()) for s in (0, 1)], ["a", "b"])
+
+        group = ["band", "i", "j"]
+        near = materialize(
+            mixed.join(known, "id").repartition(*group).sortWithinPartitions(*group)
+            .mapInArrow(look, "band long, i int, j int, id long, component long, "
+                              "partners array<long>"), "near_members")
+        sets = self.full_sets(docs, near.select("id").distinct())
+        return materialize(join_groups(near, sets, ["id"], by="band").repartition(*group)
+                           .sortWithinPartitions(*group).mapInArrow(meet, "a long, b long"), "links")
 
     # -- all documents ------------------------------------------------------
     def find(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,20 +262,14 @@ class NearDuplicates:
             signed.join(placed.filter("id = class").distinct(), ["id", *key], "left_semi")
             .dropDuplicates(["id", *key]).select("id", "bands", "sketch"), "classes")
 
-        signer = self.signer()
-        most, likely = signer.farthest(self.percent / 100), signer.farthest(self.percent / 100, 0)
+        most = self.signer().farthest(self.percent / 100)
         same = placed.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("b")) \
             .filter("a < b").select("a", "b")
         members = self.shared_bands(classes)
         stars = members.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
         links = same.union(self.confirmed(docs, materialize(self.close(stars, classes, most), "pairs")))
         labels = components(links)
-        near = self.across(members, classes, labels, likely).groupBy("a") \
-            .agg(F.min_by("b", "apart").alias("b"))
-        links = links.union(self.confirmed(docs, materialize(near, "pairs")))
-        labels = components(links)
-        rest = self.across(members, classes, labels, most).select("a", "b").distinct()
-        links = links.union(self.confirmed(docs, materialize(rest, "pairs")))
+        links = links.union(self.across(docs, members, classes, labels))
         labels = materialize(components(links), "components")
 
         ends = join_groups(placed.select("id", *key, "class").distinct(),
