@@ -22,13 +22,12 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
-def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float,
-                      min_pages: int, parts: int = 16) -> DataFrame:
-    """Per host, the keys of its boilerplate lines: host, lines (array of long).
+def line_pages(docs: DataFrame, host_col: str, text_col: str, least: int) -> DataFrame:
+    """(host, line, n_pages): the distinct pages of a host that hold a line, `least` or more.
 
     Copies of a page count once. A page is known by the smallest key among its
     other lines, which copies and lightly edited copies share; otherwise a page
-    copied often enough would lose its whole text.
+    copied often enough would look like boilerplate itself.
     """
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
     keys = F.array_sort(F.array_distinct(F.transform(lines, line_key)))
@@ -36,16 +35,42 @@ def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: floa
     held = pages.select("host", F.get("keys", F.lit(0)).alias("least"),
                         F.get("keys", F.lit(1)).alias("next"), F.explode("keys").alias("line"))
     page = F.when(F.col("line") == F.col("least"), F.col("next")).otherwise(F.col("least"))
-    counts = (held.select("host", "line", F.coalesce(page, F.lit(0)).alias("page")).distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("n_pages"))
-              .filter(F.col("n_pages") >= min_pages)
-              .withColumn("part", spread("line", parts=parts)))
+    return (held.select("host", "line", F.coalesce(page, F.lit(0)).alias("page")).distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("n_pages"))
+            .filter(F.col("n_pages") >= least))
+
+
+def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float,
+                      min_pages: int, parts: int = 16) -> DataFrame:
+    """(host, line): the lines on more than `ratio` of their host's pages."""
+    counts = line_pages(docs, host_col, text_col, min_pages) \
+        .withColumn("part", spread("line", parts=parts))
     totals = (docs.groupBy(F.col(host_col).alias("host")).agg(F.count("*").alias("total"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
     # Hosts may be NULL; such pages form a site of their own.
     same = counts["host"].eqNullSafe(totals["host"]) & (counts["part"] == totals["part"])
-    return (counts.join(totals, same).filter(F.col("n_pages") > ratio * F.col("total"))
-            .groupBy(counts["host"]).agg(F.collect_list("line").alias("lines")))
+    return counts.join(totals, same).filter(F.col("n_pages") > ratio * F.col("total")) \
+        .select(counts["host"], "line")
+
+
+def without_lines(docs: DataFrame, lines: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """`docs` with `_rest`, its lines bar those that `lines` (host, line) names for its
+    host; `_rest` is NULL where the host has none."""
+    found = materialize(lines.groupBy("host").agg(F.collect_list("line").alias("_lines"))
+                        .withColumnRenamed("host", "_host"), "frequent_lines")
+    size = found.agg(F.sum(F.size("_lines"))).first()[0] or 0
+    if size <= BROADCAST_LINES:
+        joined = docs.join(F.broadcast(found), F.col(host_col).eqNullSafe(F.col("_host")), "left")
+    else:
+        parts = 64
+        dealt = docs.withColumn("_part", spread(text_col, parts=parts))
+        every = found.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        joined = dealt.join(every, F.col(host_col).eqNullSafe(F.col("_host"))
+                            & (F.col("_part") == F.col("_of")), "left").drop("_part", "_of")
+    rest = F.filter(F.split(F.col(text_col), "\n"),
+                    lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("_lines"), line_key(x)))
+    return joined.withColumn("_rest", F.when(F.col("_lines").isNotNull(), rest)) \
+        .drop("_host", "_lines")
 
 
 def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
@@ -59,24 +84,10 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     `n_dropped_lines`, which replaces a column of that name.
     """
     docs = docs.drop("n_dropped_lines")
-    found = materialize(boilerplate_lines(docs, host_col, text_col, ratio, min_pages),
-                        "boilerplate_lines")
-    found = found.withColumnsRenamed({"host": "_host", "lines": "_lines"})
-    size = found.agg(F.sum(F.size("_lines"))).first()[0] or 0
-    if size <= BROADCAST_LINES:
-        joined = docs.join(F.broadcast(found), F.col(host_col).eqNullSafe(F.col("_host")), "left")
-    else:
-        parts = 64
-        dealt = docs.withColumn("_part", spread(text_col, parts=parts))
-        every = found.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        joined = dealt.join(every, F.col(host_col).eqNullSafe(F.col("_host"))
-                            & (F.col("_part") == F.col("_of")), "left").drop("_part", "_of")
-    lines = F.split(F.col(text_col), "\n")
-    rest = F.filter(lines, lambda x: (F.trim(x) == "")
-                    | ~F.array_contains(F.col("_lines"), line_key(x)))
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join("_rest", "\n"))
-    dropped = F.when(F.col("_lines").isNull() | F.col(text_col).isNull(), F.lit(0)) \
-        .otherwise(F.size(lines) - F.size("_rest"))
-    return (joined.withColumn("_rest", rest)
-            .select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                    dropped.cast("int").alias("n_dropped_lines")))
+    lines = boilerplate_lines(docs, host_col, text_col, ratio, min_pages)
+    rest = without_lines(docs, lines, host_col, text_col)
+    text = F.coalesce(F.array_join("_rest", "\n"), F.col(text_col))
+    dropped = F.size(F.split(F.col(text_col), "\n")) - F.size("_rest")
+    return rest.select(
+        *[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        F.when(F.col("_rest").isNull(), F.lit(0)).otherwise(dropped).cast("int").alias("n_dropped_lines"))

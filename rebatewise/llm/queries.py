@@ -6,10 +6,17 @@ Each function takes a SparkSession and the folder of the tables `documents`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from rebatewise.llm import exact_dedup, line_dedup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rebatewise.llm import (exact_dedup, language_id, line_dedup, quality_classifier,
+                            quality_rules)
 from rebatewise.llm.near_dedup import NearDuplicates
+from rebatewise.llm.packing import packed_documents
+from rebatewise.llm.piece_tokens import encode_documents
+from rebatewise.llm.repeated_passages import RepeatedPassages
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +36,51 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that stand on a hundredth of their source's pages."""
     return line_dedup.drop_boilerplate(documents(spark, data_dir))
+
+
+def _left_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
+
+
+def quality_rules_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it passes the rules."""
+    return quality_rules.judge(documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from a labelled part."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    model = quality_classifier.train(docs.join(labels, "doc_id").filter(~_left_out(5, 0)), "quality")
+    return quality_classifier.score(docs, model).select(
+        "doc_id", _left_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    model = language_id.train(docs.filter(~_left_out(4, 2)))
+    return language_id.identify(docs, model, keep=["doc_id"]).select(
+        "doc_id", _left_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 2048."""
+    return packed_documents(documents(spark, data_dir)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands elsewhere too, in strings of 400 bytes or more."""
+    return RepeatedPassages().remove(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as ids of a SentencePiece vocabulary, decoded again to check them.
+
+    The environment variable TOKENIZER_DIR names the folder of the model.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_documents(documents(spark, data_dir), model)
