@@ -32,8 +32,8 @@ ANCHOR = 128
 BLOCK = 1 << 20
 #: Different segments with one anchor beyond which their strings are counted one by one.
 CROWD = 2500
-#: Up to so many rows (about 40 bytes each) are sent to every executor.
-BROADCAST_ROWS = 500_000
+#: Up to so many spans (16 bytes each) are sent to every executor.
+BROADCAST_SPANS = 1_000_000
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -223,7 +223,7 @@ class RepeatedPassages:
         text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
         plain = docs.select(F.xxhash64(text, F.octet_length(text)).alias("doc"), text.alias("text"))
         spans = self.spans(plain)
-        if spans.count() <= BROADCAST_ROWS:
+        if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS:
             spans = F.broadcast(spans)
         joined = docs.withColumn("_doc", F.xxhash64(text, F.octet_length(text))) \
             .join(spans.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")), "_doc", "left") \
