@@ -79,7 +79,7 @@ def shop_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- gold --------------------------------------------------------------------
 def latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).latest
+    return _ws(spark, data_dir).latest_plan
 
 
 def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

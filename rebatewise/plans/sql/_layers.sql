@@ -219,41 +219,59 @@ partner_dim AS (
          upper(regexp_replace(partner_type, '@EDGE@', '', 'g')) AS partner_type, ingest_seq
   FROM partner_feed
 ),
+latest_lines AS (
+  SELECT DISTINCT ON (transaction_id, partner_id, memo, net_amount) *
+  FROM staged
+  ORDER BY transaction_id, partner_id, memo, net_amount, transaction_date DESC NULLS LAST, affiliate_id ASC NULLS LAST
+),
+faults AS (
+  SELECT *, list_filter([
+      if(net_amount IS NULL, 'null_amount', NULL), if(net_amount < 0, 'negative_amount', NULL),
+      if(net_amount = 0, 'zero_amount', NULL), if(memo IS NULL, 'null_memo', NULL),
+      if(partner_id IS NULL, 'null_partner', NULL)], lambda x: x IS NOT NULL) AS found
+  FROM latest_lines
+),
 classified AS (
-  SELECT md5(concat_ws('-', coalesce(transaction_id, ''), coalesce(partner_id, ''), coalesce(memo, ''))) AS unique_key,
+  SELECT md5(ifnull(transaction_id, '') || '-' || ifnull(partner_id, '') || '-' || ifnull(memo, '')) AS unique_key,
          transaction_id, affiliate_id, partner_id, transaction_date,
-         CAST(year(transaction_date) AS INTEGER) AS transaction_year,
-         CAST(month(transaction_date) AS INTEGER) AS transaction_month,
-         memo, net_amount,
-         CASE WHEN net_amount IS NULL THEN 'null_amount' WHEN net_amount < 0 THEN 'negative_amount'
-              WHEN net_amount = 0 THEN 'zero_amount' WHEN memo IS NULL THEN 'null_memo'
-              WHEN partner_id IS NULL THEN 'null_partner' END AS exception_type,
-         (net_amount IS NULL OR net_amount <= 0 OR memo IS NULL OR partner_id IS NULL) AS is_exception
-  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id, partner_id, memo, net_amount
-                                     ORDER BY transaction_date DESC NULLS LAST, affiliate_id ASC NULLS LAST) AS rn
-        FROM staged)
-  WHERE rn = 1
+         date_part('year', transaction_date)::INTEGER AS transaction_year,
+         date_part('month', transaction_date)::INTEGER AS transaction_month,
+         memo, net_amount, found[1] AS exception_type, len(found) > 0 AS is_exception
+  FROM faults
 ),
 payouts AS (
   SELECT unique_key AS rebate_payout_id, transaction_id, affiliate_id, partner_id, transaction_date,
          transaction_year, transaction_month, memo, net_amount AS rebate_amount
   FROM classified WHERE NOT is_exception
 ),
+-- The summary from counts: a line stands once for each entry of its partner and of its shop.
+partner_entries AS (
+  SELECT partner_id, count(*) AS entries, max(partner_name) AS top_name FROM partner_dim GROUP BY partner_id
+),
+line_weights AS (
+  SELECT affiliate_id, net_amount, exception_type AS fault, top_name, ifnull(entries, 1) AS w,
+         ifnull(exception_type IN ('null_amount', 'negative_amount', 'zero_amount'), false) AS silent
+  FROM classified LEFT JOIN partner_entries USING (partner_id)
+),
+shop_totals AS (
+  SELECT affiliate_id, max(top_name) AS top_name, sum(w) AS n, sum(w) FILTER (fault IS NULL) AS clean,
+         sum(w) FILTER (fault = 'zero_amount') AS zeros, sum(w) FILTER (fault = 'null_partner') AS orphans,
+         sum(w * net_amount) FILTER (fault IS NULL) AS paid, sum(w) FILTER (silent) AS silent
+  FROM line_weights GROUP BY affiliate_id
+),
+shop_entries AS (
+  SELECT affiliate_id, affiliate_name, state, program_tier, count(*) AS entries FROM affiliate_dim GROUP BY ALL
+),
 mart_summary AS (
-  SELECT a.affiliate_id, a.affiliate_name, a.state, a.program_tier,
-         max(p.partner_name) AS partner_name,
-         CAST(count(r.unique_key) AS BIGINT) AS total_transactions,
-         CAST(count(CASE WHEN NOT r.is_exception THEN 1 END) AS BIGINT) AS clean_transactions,
-         CAST(count(CASE WHEN r.is_exception THEN 1 END) AS BIGINT) AS exception_count,
-         CAST(count(CASE WHEN r.exception_type = 'zero_amount' THEN 1 END) AS BIGINT) AS zero_amount_count,
-         CAST(count(CASE WHEN r.exception_type = 'null_partner' THEN 1 END) AS BIGINT) AS null_partner_count,
-         CAST(coalesce(sum(CASE WHEN NOT r.is_exception THEN r.net_amount END), 0) AS DECIMAL(38,2)) AS total_rebate_amount,
-         coalesce(bool_or(r.exception_type IN ('null_amount', 'negative_amount', 'zero_amount')), false) AS is_silent_shop,
-         (count(r.unique_key) > 0 AND coalesce(bool_and(coalesce(r.exception_type IN ('null_amount', 'negative_amount', 'zero_amount'), false)), false)) AS is_silent_shop_strict
-  FROM affiliate_dim a
-  LEFT JOIN classified r ON a.affiliate_id = r.affiliate_id
-  LEFT JOIN partner_dim p ON r.partner_id = p.partner_id
-  GROUP BY a.affiliate_id, a.affiliate_name, a.state, a.program_tier
+  SELECT s.affiliate_id, s.affiliate_name, s.state, s.program_tier, t.top_name AS partner_name,
+         ifnull(entries * n, 0)::BIGINT AS total_transactions,
+         ifnull(entries * clean, 0)::BIGINT AS clean_transactions,
+         ifnull(entries * (n - ifnull(clean, 0)), 0)::BIGINT AS exception_count,
+         ifnull(entries * zeros, 0)::BIGINT AS zero_amount_count,
+         ifnull(entries * orphans, 0)::BIGINT AS null_partner_count,
+         ifnull(entries * paid, 0)::DECIMAL(38,2) AS total_rebate_amount,
+         ifnull(silent, 0) > 0 AS is_silent_shop, ifnull(silent = n, false) AS is_silent_shop_strict
+  FROM shop_entries s LEFT JOIN shop_totals t USING (affiliate_id)
 ),
 silver_ledger_rows AS (
   SELECT 'partner_' || substr(sha256(coalesce(NULLIF(concat_ws('|',

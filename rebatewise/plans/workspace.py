@@ -13,16 +13,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebatewise.functions.parse import month_of
 from rebatewise.operators import cleaning, marts, monitoring
-from rebatewise.session import input_signature, write_scratch
-from rebatewise.sources.feeds import path_exists, read_feed, table_path
+from rebatewise.sources.feeds import read_feed
 
 RUN_TS_CONF = "rebatewise.run.timestamp"
 
-# Written intermediates per (application, name, input signature), reused
-# while the inputs are unchanged.
-_WRITTEN: dict[tuple, str] = {}
-
 
 def run_timestamp(spark: SparkSession) -> dt.datetime:
     """The run time stamped on ledger records and KPI rows.
@@ -41,30 +37,15 @@ class Workspace:
     """All layers derived from the feeds of `data_dir`, built lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 run_ts: dt.datetime | None = None, materialize: bool = True) -> None:
+                 run_ts: dt.datetime | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.run_ts = run_ts or run_timestamp(spark)
-        self.materialize = materialize
 
     @property
     def run_col(self) -> Column:
         return F.lit(self.run_ts).cast("timestamp")
 
-    def _reuse(self, name: str, df: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
-        """`df` written once as Parquet per application and input signature, then re-read.
-
-        `df` must not depend on the run time. Later workspaces over the same,
-        unchanged input tables read the written copy instead of recomputing.
-        """
-        key = (self.spark.sparkContext.applicationId, name,
-               input_signature(self.spark, [table_path(self.data_dir, t) for t in inputs]))
-        path = _WRITTEN.get(key)
-        if path is None or not path_exists(self.spark, path):
-            path = write_scratch(df, name)
-            _WRITTEN[key] = path
-        return self.spark.read.parquet(path)
-
     # -- bronze -------------------------------------------------------------
     @cached_property
     def partner_raw(self) -> DataFrame:
@@ -93,34 +74,14 @@ class Workspace:
 
     @cached_property
     def rebate_lines(self) -> DataFrame:
-        """Cleaned, flagged rebate lines, one per delivered line (written once when
-        materializing, since the ledger, silver and delivery analyses all start here)."""
+        """Cleaned, flagged rebate lines, one per delivered line."""
         ids = cleaning.valid_partner_ids(self.silver_partner)
-        lines = cleaning.flag_rebate_lines(cleaning.rebate_lines(self.rebate_raw, ids))
-        if not self.materialize:
-            return lines
-        return self._reuse("rebate_lines", lines, ("rebate_feed", "partner_feed"))
+        return cleaning.flag_rebate_lines(cleaning.rebate_lines(self.rebate_raw, ids))
 
     @cached_property
     def silver_rebate(self) -> DataFrame:
-        """De-repeated silver lines.
-
-        Most gold products read this table several times (monthly counts,
-        latest month, partner months, reconciliation). With `materialize` it
-        is written once as Parquet into the shared folder, so each plan reads
-        only the columns it needs from the written lines instead of re-running
-        the de-duplication shuffle, and a lost executor recomputes from there.
-        Within one Spark application the written lines are reused by later
-        workspaces over the same, unchanged inputs; the run time is not part
-        of the written copy and is added on read.
-        """
-        silver = cleaning.collapse_repeats(self.rebate_lines, self.run_col)
-        if not self.materialize:
-            return silver
-        written = self._reuse("silver_rebate", silver.drop("load_timestamp"),
-                              ("rebate_feed", "partner_feed"))
-        return written.select(*[self.run_col.alias(c) if c == "load_timestamp" else F.col(c)
-                                for c in silver.columns])
+        """De-repeated silver lines."""
+        return cleaning.collapse_repeats(self.rebate_lines, self.run_col)
 
     @cached_property
     def silver_ledger(self) -> DataFrame:
@@ -149,8 +110,14 @@ class Workspace:
 
     @cached_property
     def latest(self) -> DataFrame:
-        latest = monitoring.latest_from_counts(self.shop_months)
-        return monitoring.resolved_latest(latest) if self.materialize else latest
+        """The latest month as a constant, so that plans don't derive it again at every use."""
+        return monitoring.resolved_latest(self.latest_plan)
+
+    @cached_property
+    def latest_plan(self) -> DataFrame:
+        """The latest month from the delivered dates alone: repeats can't change a maximum."""
+        lines = cleaning.rebate_lines(self.rebate_raw, None)
+        return monitoring.latest_month(lines.select(month_of("tran_date").alias("month")), "month")
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -216,10 +183,7 @@ class Workspace:
 
     @cached_property
     def classified(self) -> DataFrame:
-        classified = marts.classified_rebates(self.staged)
-        if not self.materialize:
-            return classified
-        return self._reuse("classified_rebates", classified, ("rebate_feed",))
+        return marts.classified_rebates(self.staged)
 
     @cached_property
     def payouts(self) -> DataFrame:

@@ -97,25 +97,3 @@ def materialize(df, name: str):
     the columns they need, and the lineage is cut at this point.
     """
     return df.sparkSession.read.parquet(write_scratch(df, name))
-
-
-def input_signature(spark: SparkSession, paths) -> tuple:
-    """Identity of input tables: per path its byte size, file count and folder time.
-
-    One metadata call per table (no file listing through Python), enough to
-    tell when a table was rewritten or extended.
-    """
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    out = []
-    for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        if not fs.exists(hp):
-            out.append((p, None))
-            continue
-        summary = fs.getContentSummary(hp)
-        status = fs.getFileStatus(hp)
-        out.append((fs.makeQualified(hp).toString(), summary.getLength(),
-                    summary.getFileCount(), status.getModificationTime()))
-    return tuple(out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rebatewise.plans import queries
@@ -22,14 +24,12 @@ def test_no_python_evaluation(spark, sf0001, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_latest_month_reads_few_columns(spark, sf0001):
-    from rebatewise.plans.workspace import Workspace
-    ws = Workspace(spark, sf0001, materialize=False)
-    plan = _plan(ws.latest)
-    assert "ReadSchema" not in plan or "gross_sales" not in plan.split("rebate_feed")[0]
+def test_latest_month_scans_one_column(spark, sf0001):
+    plan = _plan(queries.latest_month(spark, sf0001))
+    assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<transaction_date:string>"]
 
 
 def test_unrecognised_partner_rule_has_no_cross_join(spark, sf0001):
     from rebatewise.plans.workspace import Workspace
-    plan = _plan(Workspace(spark, sf0001, materialize=False).rebate_lines)
+    plan = _plan(Workspace(spark, sf0001).rebate_lines)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
