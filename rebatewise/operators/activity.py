@@ -151,3 +151,35 @@ def tier_rate_drift(recon_lines: DataFrame) -> DataFrame:
     return agg.select("program_tier", "rebate_month", "lines", "gross_total", "paid_total",
                       effective.alias("paid_rate"), "tier_rate",
                       (effective - F.col("tier_rate")).alias("rate_gap"))
+
+
+def shop_partner_switches(silver_rebate: DataFrame, silver_partner: DataFrame) -> DataFrame:
+    """Shop-months whose main partner differs from that of the shop's previous active month.
+
+    The main partner paid most in the month; ties go to more lines, then the smaller id.
+    """
+    def number(c: str):
+        return F.when(F.col(c).rlike("^[0-9]+$"), F.col(c).try_cast("bigint"))
+
+    totals = silver_rebate.select(
+        number("affiliate_id").alias("affiliate_id"), number("partner_id").alias("partner_id"),
+        F.col("tran_month").alias("rebate_month"), "net_amount").dropna(
+        subset=["affiliate_id", "partner_id", "rebate_month"]) \
+        .groupBy("affiliate_id", "rebate_month", "partner_id").agg(
+        F.coalesce(F.sum("net_amount"), F.lit(0)).alias("_paid"), F.count(F.lit(1)).alias("_lines"))
+    best = Window.partitionBy("affiliate_id", "rebate_month") \
+        .orderBy(F.desc("_paid"), F.desc("_lines"), "partner_id")
+    months = Window.partitionBy("affiliate_id").orderBy("rebate_month")
+    switches = totals.withColumn("_place", F.row_number().over(best)).where("_place = 1").select(
+        "affiliate_id", "rebate_month", F.lag("rebate_month").over(months).alias("previous_month"),
+        F.lag("partner_id").over(months).alias("old_partner_id"),
+        F.col("partner_id").alias("new_partner_id")).where("old_partner_id != new_partner_id")
+    names = silver_partner.groupBy(number("partner_id").alias("_id")).agg(F.min("partner_name").alias("_name"))
+    for side in ("old", "new"):
+        switches = switches.join(names.withColumnsRenamed(
+            {"_id": f"{side}_partner_id", "_name": f"{side}_partner_name"}), f"{side}_partner_id", "left")
+    return switches.select(
+        "affiliate_id", "rebate_month", "previous_month",
+        *[c for s in ("old", "new") for c in (
+            F.col(f"{s}_partner_id"),
+            F.coalesce(f"{s}_partner_name", F.lit("Unknown")).alias(f"{s}_partner_name"))])

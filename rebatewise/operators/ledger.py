@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -125,3 +125,25 @@ def merge_ledgers(standing: DataFrame, incoming: DataFrame) -> DataFrame:
         F.coalesce("s_status", F.lit(OPEN)).alias("status"),
     ).select("row_id", "source", "error_type", "severity", "field", "copies",
              "detected_at", "status")
+
+
+def ledger_aging(snapshots: DataFrame) -> DataFrame:
+    """Per error type, how long its open records have been open at the latest merge.
+
+    A record counts from its first open merge after the last one with another status, so
+    one that was opened again ages from then. Merges without it or its status say nothing.
+    """
+    record = ["row_id", "source", "error_type", "field"]
+    merges = snapshots.select("merged_at").distinct().select(
+        "merged_at", F.row_number().over(Window.orderBy(F.desc("merged_at"))).alias("merges_open"),
+        F.max("merged_at").over(Window.partitionBy()).alias("latest"))
+    other = F.max(F.when(F.col("status") != "open", F.col("merged_at")))
+    opened = snapshots.where(F.col("status").isNotNull()) \
+        .withColumn("_other", other.over(Window.partitionBy(*record))) \
+        .where((F.col("status") == "open")
+               & (F.col("_other").isNull() | (F.col("merged_at") > F.col("_other")))) \
+        .groupBy(*record).agg(F.min("merged_at").alias("merged_at"))
+    days = (F.unix_micros("latest") - F.unix_micros("merged_at")) / 86_400_000_000
+    return opened.join(merges, "merged_at").groupBy("error_type").agg(
+        F.count(F.lit(1)).alias("open_records"), F.avg(days).alias("mean_days_open"),
+        F.max(days).alias("max_days_open"), F.max("merges_open").cast("bigint").alias("max_merges_open"))

@@ -313,6 +313,15 @@ def exception_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.merge_ledgers(first.gold_ledger, second.gold_ledger)
 
 
+def ledger_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_aging(spark.read.parquet(f"{data_dir}/ledger_snapshots.parquet"))
+
+
+def shop_partner_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return activity.shop_partner_switches(ws.silver_rebate, ws.silver_partner)
+
+
 # -- jobs that write -----------------------------------------------------------
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of a job for this input, under the session's shared folder."""
