@@ -44,9 +44,11 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
 
 
-def _master_fingerprint(df: DataFrame, source: str, key: str) -> Column:
-    """Row id of a master line: over its id, else over all its trimmed texts."""
-    return fingerprint(source, [key], _text_columns(df))
+def _master_fingerprint(df: DataFrame, source: str) -> Column:
+    """Row id of a master line: over the key texts that it shares with rebate lines (a
+    partner id), else over all its trimmed texts."""
+    return fingerprint(source, [c for c in REBATE_FINGERPRINT_COLUMNS if c in df.columns],
+                       _text_columns(df))
 
 
 def keep_first(df: DataFrame, key: str, order: str = "ingest_seq") -> DataFrame:
@@ -82,10 +84,9 @@ def partner_lines(raw: DataFrame) -> DataFrame:
         return _clean_master(df, "partner_id").withColumn(
             "row_id", fingerprint("partner", [], _text_columns(df))
         ).withColumn("_null_partner_id", F.lit(False))
-    with_id = df.select(*df.columns, _master_fingerprint(df, "partner", "partner_id")
-                        .alias("row_id"))
+    with_id = df.select(*df.columns, _master_fingerprint(df, "partner").alias("row_id"))
     out = with_id.select(
-        *[(clean_id(c) if c == "partner_id" else clean_text(c) if c in _text_columns(df)
+        *[(clean_id(c) if c == "partner_id" else trim_edges(c) if c in _text_columns(df)
            else F.col(c)).alias(c) for c in df.columns],
         "row_id",
     )
@@ -107,8 +108,7 @@ def affiliate_lines(raw: DataFrame) -> DataFrame:
     df = normalize_headers(raw)
     tier = first_present(df, TIER_ALIASES)
     text_cols = _text_columns(df)
-    with_id = df.select(*df.columns, _master_fingerprint(df, "affiliate", "affiliate_id")
-                        .alias("row_id"))
+    with_id = df.select(*df.columns, _master_fingerprint(df, "affiliate").alias("row_id"))
     cols = []
     for c in df.columns:
         if c in ("affiliate_id", "parent_id"):
@@ -290,9 +290,3 @@ def silver_exception_ledger(partner_raw: DataFrame, affiliate_raw: DataFrame,
     return partner_exceptions(partner_raw, detected_at) \
         .unionByName(affiliate_exceptions(affiliate_raw, detected_at)) \
         .unionByName(rebate_exceptions(rebate_raw, sp, detected_at))
-
-
-def trimmed_texts(raw: DataFrame) -> DataFrame:
-    """Every text column trimmed of edge whitespace; other columns unchanged."""
-    text = set(_text_columns(raw))
-    return raw.select([trim_edges(c).alias(c) if c in text else F.col(c) for c in raw.columns])

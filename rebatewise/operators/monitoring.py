@@ -25,6 +25,8 @@ UNKNOWN = "Unknown"
 DECLINE_THRESHOLD = Decimal("0.30")
 PARTIAL_FEED_THRESHOLD = Decimal("0.80")
 IQR_FENCE = 1.5
+#: Slices of a month's shop totals, of which exact quartiles sort at most four.
+SLICES = 64
 
 # Rebate rate per program tier; any other tier, or none, pays the default rate.
 TIER_RATES = {1: Decimal("0.05"), 2: Decimal("0.07"), 3: Decimal("0.10"), 4: Decimal("0.12"),
@@ -189,22 +191,55 @@ def month_quartiles(summary: DataFrame, approx_accuracy: int | None = None,
                     min_shops: int = 4) -> DataFrame:
     """Per month with at least `min_shops` shops: q1 and q3 of the shop totals.
 
-    Exact quartiles interpolate linearly between order statistics; the
-    aggregate keeps one value count per distinct total of the month, i.e. at
-    most one entry per active shop. With `approx_accuracy` a mergeable
-    quantile sketch is used instead, whose memory does not grow with the month.
+    Exact quartiles interpolate linearly between order statistics. With
+    `approx_accuracy` the answer of a mergeable quantile sketch is returned instead.
     """
-    value = F.col("total_rebate_amount").cast("double")
+    totals = summary.select("rebate_month", F.col("total_rebate_amount").cast("double").alias("_v"))
+    at = [0.25, 0.75] if approx_accuracy else [k / SLICES for k in range(1, SLICES)]
+    months = totals.groupBy("rebate_month").agg(
+        F.count(F.lit(1)).alias("_shops"),
+        F.percentile_approx("_v", at, approx_accuracy or 1000).alias("_cuts")) \
+        .where(F.col("_shops") >= min_shops)
     if approx_accuracy:
-        q = F.percentile_approx(value, [0.25, 0.75], approx_accuracy)
-    else:
-        q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))
-    stats = summary.groupBy("rebate_month").agg(F.count(F.lit(1)).alias("_shops"), q.alias("_q"))
-    return stats.where(F.col("_shops") >= min_shops).select(
-        "rebate_month",
-        F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("q3"),
-    )
+        return months.select("rebate_month", F.col("_cuts")[0].alias("q1"),
+                             F.col("_cuts")[1].alias("q3"))
+    return _exact_quartiles(totals, months)
+
+
+def _exact_quartiles(totals: DataFrame, months: DataFrame) -> DataFrame:
+    """Quartiles from the few slices of a month's values that hold them.
+
+    The sketched `_cuts` deal a month's distinct values out to SLICES slices. Counting
+    the slices tells which ones hold the wanted ranks, and only their values are
+    sorted, so no task ever holds a whole month.
+    """
+    values = totals.groupBy("rebate_month", "_v").agg(F.count(F.lit(1)).alias("_n")) \
+        .join(F.broadcast(months), "rebate_month") \
+        .withColumn("_slice", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
+    last = F.col("_shops") - 1
+    # Rank of the value below and above each quartile, from 0.
+    ranks = [f((last * p).cast("double")) for p in (0.25, 0.75) for f in (F.floor, F.ceil)]
+    by_slice = Window.partitionBy("rebate_month").orderBy("_slice")
+    slices = values.groupBy("rebate_month", "_slice").agg(
+        F.sum("_n").alias("_rows"), F.first("_shops").alias("_shops")) \
+        .withColumn("_start", F.sum("_rows").over(by_slice) - F.col("_rows"))
+    wanted = [(r >= F.col("_start")) & (r < F.col("_start") + F.col("_rows")) for r in ranks]
+    slices = slices.where(wanted[0] | wanted[1] | wanted[2] | wanted[3]) \
+        .select("rebate_month", "_slice", "_start")
+    by_value = Window.partitionBy("rebate_month", "_slice").orderBy("_v")
+    placed = values.join(F.broadcast(slices), ["rebate_month", "_slice"]) \
+        .withColumn("_end", F.col("_start") + F.sum("_n").over(by_value))
+    here = [F.max(F.when((r >= F.col("_end") - F.col("_n")) & (r < F.col("_end")), F.col("_v")))
+            .alias(f"_at{i}") for i, r in enumerate(ranks)]
+    found = placed.groupBy("rebate_month").agg(F.first("_shops").alias("_shops"), *here)
+
+    def between(low: str, high: str, p: float) -> Column:
+        part = last * p - F.floor(last * p)
+        return F.when(F.col(low) == F.col(high), F.col(low)) \
+            .otherwise((1 - part) * F.col(low) + part * F.col(high))
+
+    return found.select("rebate_month", between("_at0", "_at1", 0.25).alias("q1"),
+                        between("_at2", "_at3", 0.75).alias("q3"))
 
 
 def volume_outliers(summary: DataFrame, approx_accuracy: int | None = None,

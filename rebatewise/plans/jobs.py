@@ -13,11 +13,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, LongType, StringType,
-                               StructField, StructType, TimestampType)
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampType)
 
-from rebatewise.operators import cleaning, marts, monitoring, quality
+from rebatewise.operators import cleaning, ledger, marts, monitoring, quality
 from rebatewise.plans.workspace import Workspace
+from rebatewise.session import materialize
 from rebatewise.sources.feeds import require_tables
 from rebatewise.sources.sinks import (parquet_path, read_ledger, read_or_empty, write_dual,
                                       write_ledger_stage)
@@ -46,6 +47,13 @@ SILVER_REBATE_SCHEMA = StructType([
     StructField("bad_data_flag", BooleanType()), StructField("rebate_month", StringType()),
     StructField("tran_month", StringType()), StructField("load_timestamp", TimestampType())])
 
+#: Partitions of the merged ledger, by row id.
+LEDGER_BUCKETS = 64
+MERGED_LEDGER_SCHEMA = StructType([
+    *[StructField(c, StringType()) for c in ("row_id", "source", "error_type", "severity", "field")],
+    StructField("copies", LongType()), StructField("detected_at", TimestampType()),
+    StructField("status", StringType()), StructField("bucket", IntegerType())])
+
 
 def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
@@ -106,11 +114,12 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 
 def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
               run_ts: dt.datetime | None = None) -> DataFrame:
-    """Silver to gold: six monitoring tables plus the gold ledger stage.
+    """Silver to gold: six monitoring tables, and findings for the exception ledger.
 
     The monthly summary is written first and read back, so the detectors
-    that reuse it start from the written table. The gold ledger stage is
-    overwritten, so a rerun replaces its findings instead of repeating them.
+    that reuse it start from the written table. Findings go to the gold stage of
+    the ledger in `silver_dir`, the one place of all records. A rerun replaces them,
+    and a new silver run clears them.
     """
     from rebatewise.plans.workspace import run_timestamp
     run_ts = run_ts or run_timestamp(spark)
@@ -120,7 +129,7 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     affiliate_g = monitoring.conform_affiliate(silver["affiliate"])
     partner_g = monitoring.conform_partner(silver["partner"])
     shop_months = monitoring.shop_month_counts(rebate_g)
-    latest = monitoring.latest_from_counts(shop_months)
+    latest = monitoring.resolved_latest(monitoring.latest_month(rebate_g))
 
     summary_pq = write_dual(monitoring.affiliate_monthly_summary(rebate_g, affiliate_g,
                                                                  shop_months),
@@ -148,9 +157,7 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
         silver["affiliate"], silver["rebate"],
         monitoring.latest_month(silver["rebate"], "tran_month"), run_col).drop("affiliate_id")
     findings = monitoring.outlier_findings(outliers, run_col).unionByName(silent)
-    write_ledger_stage(findings, out_dir, "gold")
-    ledger_total = read_ledger(spark, silver_dir, ("silver",)).count() + \
-        read_ledger(spark, out_dir, ("gold",)).count()
+    write_ledger_stage(findings, silver_dir, "gold")
     return _counts(spark, [
         ("affiliate_monthly_summary", _count(spark, summary_pq)),
         ("missing_recent_activity", _count(spark, missing_pq)),
@@ -158,7 +165,7 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
         ("partner_feed_health", _count(spark, health_pq)),
         ("kpi_summary", _count(spark, kpi_pq)),
         ("rebate_reconciliation", _count(spark, recon_pq)),
-        ("exception_ledger", ledger_total),
+        ("exception_ledger", read_ledger(spark, silver_dir).count()),
     ])
 
 
@@ -206,6 +213,25 @@ def feed_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return written.groupBy("tran_month").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
+def merge_into_ledger(incoming: DataFrame, ledger_path: str) -> DataFrame:
+    """Merges records into the stored ledger at `ledger_path`; returns the ledger.
+
+    The ledger is partitioned by a hash of the row id. Only partitions that new
+    records fall into are read and written again. A missing ledger is created.
+    """
+    spark = incoming.sparkSession
+    bucket = F.pmod(F.xxhash64("row_id"), F.lit(LEDGER_BUCKETS)).cast("int")
+    incoming = materialize(incoming.withColumn("bucket", bucket), "incoming_records")
+    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    standing = read_or_empty(spark, ledger_path, MERGED_LEDGER_SCHEMA)
+    merged = ledger.merge_ledgers(standing.where(F.col("bucket").isin(touched)), incoming)
+    # Written aside first: the partitions it is read from are about to be replaced.
+    merged = materialize(merged.withColumn("bucket", bucket), "merged_records")
+    merged.repartition("bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ledger_path)
+    return read_or_empty(spark, ledger_path, MERGED_LEDGER_SCHEMA).drop("bucket")
+
+
 def quarantine_flagged_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Writes every flagged silver line with its broken rules; returns the written table."""
     ws = Workspace(spark, data_dir)

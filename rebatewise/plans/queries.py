@@ -3,13 +3,14 @@
 Each function takes a SparkSession and the folder holding the feed tables
 (`partner_feed`, `affiliate_feed`, `rebate_feed`, `feed_batches` as Parquet)
 and returns a DataFrame. Only the jobs (`silver_load`, `gold_load`,
-`marts_build`, `feed_export`, `flagged_line_reasons`) write anything; the
-rest are lazy plans.
+`marts_build`, `feed_export`, `flagged_line_reasons`, `exception_ledger_merge`)
+write anything; the rest are lazy plans.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -307,10 +308,12 @@ def amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- ledger maintenance ------------------------------------------------------
 def exception_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing ledger (one gold run) merged with a second run's records."""
+    """The stored ledger of one gold run, updated in place with a second run's records."""
     first = _ws(spark, data_dir)
     second = Workspace(spark, data_dir, run_ts=first.run_ts + dt.timedelta(hours=1))
-    return ledger.merge_ledgers(first.gold_ledger, second.gold_ledger)
+    path = work_path(spark, "ledgers", f"{dataset_tag(data_dir)}-{uuid.uuid4().hex[:12]}")
+    jobs.merge_into_ledger(first.gold_ledger, path)
+    return jobs.merge_into_ledger(second.gold_ledger, path)
 
 
 def ledger_aging(spark: SparkSession, data_dir: str) -> DataFrame:

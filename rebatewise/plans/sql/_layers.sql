@@ -2,8 +2,8 @@
 -- @EDGE@ stands for the edge-whitespace pattern and is filled in by the loader.
 sp_lines AS (
   SELECT NULLIF(regexp_replace(regexp_replace(partner_id, '@EDGE@', '', 'g'), '\.0$', ''), '') AS partner_id,
-         NULLIF(regexp_replace(partner_name, '@EDGE@', '', 'g'), '') AS partner_name,
-         NULLIF(regexp_replace(partner_type, '@EDGE@', '', 'g'), '') AS partner_type,
+         regexp_replace(partner_name, '@EDGE@', '', 'g') AS partner_name,
+         regexp_replace(partner_type, '@EDGE@', '', 'g') AS partner_type,
          ingest_seq
   FROM partner_feed
 ),
@@ -274,8 +274,8 @@ mart_summary AS (
   FROM shop_entries s LEFT JOIN shop_totals t USING (affiliate_id)
 ),
 silver_ledger_rows AS (
-  SELECT 'partner_' || substr(sha256(coalesce(NULLIF(concat_ws('|',
-             NULLIF(regexp_replace(partner_id, '@EDGE@', '', 'g'), ''),
+  SELECT 'partner_' || substr(sha256(coalesce(NULLIF(regexp_replace(partner_id, '@EDGE@', '', 'g'), ''),
+         NULLIF(concat_ws('|',
              NULLIF(regexp_replace(partner_name, '@EDGE@', '', 'g'), ''),
              NULLIF(regexp_replace(partner_type, '@EDGE@', '', 'g'), '')), ''), '')), 1, 16) AS row_id,
          'partner' AS source, 'null_partner_id' AS error_type, 'HIGH' AS severity, 'partner_id' AS field

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.functions.parse import month_of
 from rebatewise.operators import cleaning, marts, monitoring
+from rebatewise.session import materialize
 from rebatewise.sources.feeds import read_feed
 
 RUN_TS_CONF = "rebatewise.run.timestamp"
@@ -126,7 +127,8 @@ class Workspace:
 
     @cached_property
     def outliers(self) -> DataFrame:
-        return monitoring.volume_outliers(self.summary)
+        """Outlier shop-months. The summary is stored first: exact quartiles read it several times."""
+        return monitoring.volume_outliers(materialize(self.summary, "monthly_summary"))
 
     @cached_property
     def missing_activity(self) -> DataFrame:

@@ -20,6 +20,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
+    # Values stay as they are: edge spaces are kept and quotes are doubled.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
 }
 LEDGER_STAGES = ("silver", "gold")
 
@@ -46,19 +50,18 @@ def _csv_safe(df: DataFrame) -> DataFrame:
 
 def write_dual(df: DataFrame, folder: str, name: str,
                partition_by: Sequence[str] = ()) -> str:
-    """Overwrite `<folder>/<name>.parquet`, then copy it to `<folder>/<name>.csv`."""
+    """Overwrite `<folder>/<name>.parquet`, then copy it to `<folder>/<name>.csv`.
+
+    Only the Parquet table is partitioned. A partition column is missing from the files
+    below its folders, and every CSV file should hold whole rows.
+    """
     pq = parquet_path(folder, name)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(pq)
-    written = df.sparkSession.read.schema(df.schema).parquet(pq) if not partition_by \
-        else df.sparkSession.read.parquet(pq)
-    csv_writer = _csv_safe(written).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").options(**CSV_OPTIONS)
-    if partition_by:
-        csv_writer = csv_writer.partitionBy(*partition_by)
-    csv_writer.csv(csv_path(folder, name))
+    written = df.sparkSession.read.schema(df.schema).parquet(pq).select(*df.columns)
+    _csv_safe(written).write.mode("overwrite").options(**CSV_OPTIONS).csv(csv_path(folder, name))
     return pq
 
 
@@ -77,14 +80,6 @@ def write_ledger_stage(records: DataFrame, folder: str, stage: str) -> str:
     return write_dual(records, base, "records")
 
 
-def append_ledger(records: DataFrame, folder: str, stage: str) -> str:
-    """Plain append of ledger records to a stage, for callers that keep history."""
-    base = ledger_stage_path(folder, stage)
-    records.select([f.name for f in LEDGER_SCHEMA.fields]).write.mode("append") \
-        .parquet(parquet_path(base, "records"))
-    return base
-
-
 def read_ledger(spark: SparkSession, folder: str,
                 stages: Sequence[str] = LEDGER_STAGES) -> DataFrame:
     """The whole ledger: the union of the stage folders that exist."""

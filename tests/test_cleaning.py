@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,15 @@ def test_master_fingerprint_falls_back_to_all_texts(spark):
     want = {"partner_" + hashlib.sha256(t.encode()).hexdigest()[:16]
             for t in ("Legacy", "Unassigned|Regional")}
     assert {r.row_id for r in recs} == want
+
+
+def test_partner_texts_stay_blank_and_ids_hash_as_delivered(spark):
+    raw = spark.createDataFrame([(".0", " ", None, 1)], "partner_id string, partner_name string, "
+                                "partner_type string, ingest_seq bigint")
+    row = cleaning.partner_lines(raw).first()
+    assert (row.partner_id, row.partner_name, row.partner_type) == (None, "", None)
+    assert row.row_id == "partner_" + hashlib.sha256(b".0").hexdigest()[:16]
+    shops = spark.createDataFrame([(".0", "Shop", 1)], "affiliate_id string, affiliate_name string, "
+                                  "ingest_seq bigint")
+    assert cleaning.affiliate_lines(shops).first().row_id == \
+        "affiliate_" + hashlib.sha256(b".0|Shop").hexdigest()[:16]

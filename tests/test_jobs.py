@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rebatewise.operators import ledger
 from rebatewise.plans import jobs
 from rebatewise.plans.workspace import Workspace
-from rebatewise.sources.sinks import csv_path, parquet_path, read_ledger
+from rebatewise.sources.sinks import csv_path, parquet_path, read_ledger, write_dual
 
 RUN = dt.datetime(2026, 1, 31, 6, 0, 0)
 
@@ -74,6 +74,37 @@ def test_gold_rerun_does_not_repeat_findings(spark, sf0001, scratch_dir):
     assert first["missing_recent_activity"] == ws.missing_activity.count()
     summary = spark.read.parquet(parquet_path(gold, "affiliate_monthly_summary"))
     _same(summary, ws.summary)
+    # One ledger for both jobs: a new silver run clears what gold found before.
+    _same(read_ledger(spark, silver), ws.gold_ledger)
+    jobs.silver_load(spark, sf0001, silver, RUN)
+    _same(read_ledger(spark, silver), ws.silver_ledger)
+
+
+def test_csv_copy_holds_the_same_rows(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [(" 201 ", 'say "hi"', "2024-01"), ("Core ", "two\nlines", "2024-02"), ("a,b", "back\\", None)],
+        "id string, note string, month string")
+    write_dual(rows, scratch_dir, "notes", partition_by=["month"])
+    csv = spark.read.schema(rows.schema).options(header=True, multiLine=True, escape='"') \
+        .csv(csv_path(scratch_dir, "notes"))
+    _same(csv, rows)
+    _same(spark.read.schema(rows.schema).parquet(parquet_path(scratch_dir, "notes"))
+          .select(*rows.columns), rows)
+
+
+def test_stored_ledger_is_updated_by_record(spark, scratch_dir):
+    def records(*rows):
+        return spark.createDataFrame(
+            [(i, "rebate", "bad_date", "HIGH", "tran_date", at, "open") for i, at in rows],
+            ledger.LEDGER_SCHEMA)
+
+    path = os.path.join(scratch_dir, "ledger")
+    later = RUN + dt.timedelta(hours=1)
+    jobs.merge_into_ledger(records(("a", RUN), ("a", RUN), ("b", RUN)), path)
+    for _ in range(2):
+        merged = jobs.merge_into_ledger(records(("a", later), ("c", later)), path)
+        got = {r.row_id: (r.copies, r.detected_at) for r in merged.collect()}
+        assert got == {"a": (2, RUN), "b": (1, RUN), "c": (1, later)}
 
 
 def test_gold_reads_missing_silver_as_empty(spark, scratch_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,13 @@ def test_month_of_only_null_amounts(spark):
     assert (row.transaction_count, row.total_rebate_amount, row.avg_rebate_amount,
             row.distinct_partner_count, row.affiliate_name, row.unified_parent_id) == \
         (2, Decimal(0), None, 2, "Unknown", 1)
+
+
+def test_quartiles_are_exact_for_any_number_of_shops(spark):
+    totals = {"2024-01": [10, 20, 30, 1000], "2024-02": [7] * 50, "2024-03": [1, 2, 3],
+              "2024-04": [(i * 7919) % 5003 / 4 for i in range(5000)], "2024-05": [0] * 300 + [5, 9, 9]}
+    rows = spark.createDataFrame([(m, float(v)) for m, vs in totals.items() for v in vs],
+                                 "rebate_month string, total_rebate_amount double")
+    got = {r.rebate_month: (r.q1, r.q3) for r in monitoring.month_quartiles(rows).collect()}
+    assert got["2024-01"] == (17.5, 272.5) and "2024-03" not in got
+    assert got == {m: tuple(np.quantile(v, [0.25, 0.75])) for m, v in totals.items() if len(v) > 3}
