@@ -1,8 +1,8 @@
 """Boilerplate lines: those on too large a share of a site's pages.
 
-For every site, the pages that hold a line are divided by all pages of the site;
-lines beyond a ratio are cut from the site's pages. Only built-in functions run
-here.
+For every site, the distinct pages that hold a line are divided by all distinct pages
+of the site; lines beyond a ratio are cut from the site's pages. Only built-in functions
+run here.
 """
 
 from __future__ import annotations
@@ -22,30 +22,31 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
+def page_key(text: Column) -> Column:
+    """What makes two pages the same: their whole text; all pages without one are the same."""
+    return F.xxhash64(text)
+
+
 def line_pages(docs: DataFrame, host_col: str, text_col: str, least: int) -> DataFrame:
     """(host, line, n_pages): the distinct pages of a host that hold a line, `least` or more.
 
-    Copies of a page count once. A page is known by the smallest key among its
-    other lines, which copies and lightly edited copies share; otherwise a page
-    copied often enough would look like boilerplate itself.
+    Copies of a page count once; otherwise a page copied often enough would look like
+    boilerplate itself.
     """
     lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
-    keys = F.array_sort(F.array_distinct(F.transform(lines, line_key)))
-    pages = docs.select(F.col(host_col).alias("host"), keys.alias("keys"))
-    held = pages.select("host", F.get("keys", F.lit(0)).alias("least"),
-                        F.get("keys", F.lit(1)).alias("next"), F.explode("keys").alias("line"))
-    page = F.when(F.col("line") == F.col("least"), F.col("next")).otherwise(F.col("least"))
-    return (held.select("host", "line", F.coalesce(page, F.lit(0)).alias("page")).distinct()
-            .groupBy("host", "line").agg(F.count("*").alias("n_pages"))
+    held = docs.select(F.col(host_col).alias("host"), page_key(F.col(text_col)).alias("page"),
+                       F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
+    return (held.distinct().groupBy("host", "line").agg(F.count("*").alias("n_pages"))
             .filter(F.col("n_pages") >= least))
 
 
 def boilerplate_lines(docs: DataFrame, host_col: str, text_col: str, ratio: float,
                       min_pages: int, parts: int = 16) -> DataFrame:
-    """(host, line): the lines on more than `ratio` of their host's pages."""
+    """(host, line): the lines on more than `ratio` of their host's distinct pages."""
     counts = line_pages(docs, host_col, text_col, min_pages) \
         .withColumn("part", spread("line", parts=parts))
-    totals = (docs.groupBy(F.col(host_col).alias("host")).agg(F.count("*").alias("total"))
+    pages = docs.select(F.col(host_col).alias("host"), page_key(F.col(text_col)).alias("page")).distinct()
+    totals = (pages.groupBy("host").agg(F.count("*").alias("total"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
     # Hosts may be NULL; such pages form a site of their own.
     same = counts["host"].eqNullSafe(totals["host"]) & (counts["part"] == totals["part"])
@@ -77,7 +78,7 @@ def drop_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
                      ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """`docs` without the lines that stand on more than `ratio` of their host's pages.
 
-    Lines compare without case and edge spaces; blank lines always stay. A line
+    Copies of a page count once. Lines compare without case and edge spaces; blank lines always stay. A line
     on fewer than `min_pages` pages is never boilerplate, whatever the size of its
     host. Pages without a host form one site; a NULL text stays NULL, and a page
     that held nothing else becomes empty. The result has the columns of `docs` and

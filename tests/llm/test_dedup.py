@@ -11,7 +11,7 @@ from corpus import SCHEMA, table, texts
 
 from rebatewise.llm.components import components
 from rebatewise.llm.exact_dedup import exact_duplicates
-from rebatewise.llm.line_dedup import drop_boilerplate
+from rebatewise.llm.line_dedup import drop_boilerplate, line_pages
 from rebatewise.llm.near_dedup import NearDuplicates
 
 
@@ -104,6 +104,21 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_lines_in_blocks_count_every_different_page(spark):
+    menu = [f"menu {k}" for k in range(8)]
+    blocks = [(i, "\n".join([*menu, f"body {i}"]), "en", "site", 1) for i in range(20)]
+    mixed = [(100 + i, "\n".join(x for k, x in enumerate(menu) if i >> k & 1), "en", "mixed", 1)
+             for i in range(1, 256)]
+    copies = [(1000 + i, "one\ntwo", "en", "site", 1) for i in range(300)]
+    docs = spark.createDataFrame([*blocks, *mixed, *copies], SCHEMA)
+    counted = {(r.host, r.n_pages) for r in line_pages(docs, "source", "text", 2).collect()}
+    assert counted == {("site", 20), ("mixed", 128)}
+    # Copies count once among all pages too: 20 of 21, not of 320.
+    got = {r.doc_id: r.text for r in drop_boilerplate(docs, ratio=0.4).collect()}
+    assert [got[i] for i in range(20)] == [f"body {i}" for i in range(20)]
+    assert {got[100 + i] for i in range(1, 256)} == {""} and got[1000] == "one\ntwo"
+
+
 def docs_flag():
     from pyspark.sql import functions as F
     return F.lit("a column of the same name")
