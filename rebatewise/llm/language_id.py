@@ -73,13 +73,15 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """
     rows = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)) \
         .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    key = F.xxhash64("text")
+    # Copies are chosen together, so only distinct texts tell how large a share is needed.
+    distinct = rows.select("lang", key.alias("key")).distinct()
+    counts = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
     # About four times the texts that are needed; the driver takes the first by hash.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, 4 * texts / n + 20 / n))])
-    key = F.xxhash64("text")
     picked = rows.filter(F.pmod(key, F.lit(1 << 30)) < F.get(F.array(share[F.col("lang")]), F.lit(0))
                          * (1 << 30)) \
         .select("lang", key.alias("key"), F.lower(F.substring("text", 1, chars)).alias("text")) \

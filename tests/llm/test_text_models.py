@@ -64,6 +64,13 @@ def test_language_of_new_texts(spark):
     assert language_id.identify(docs.limit(0), model).count() == 0
 
 
+def test_languages_with_many_copies_are_learned(spark):
+    distinct = spark.range(20).selectExpr("concat('text ', id) AS text", "'aa' AS lang")
+    copies = distinct.crossJoin(spark.range(20_000)).select("text", "lang")
+    model = language_id.train(copies)
+    assert all(language_id.phrases(model["aa"], f" text {i} ") == 1 for i in range(20))
+
+
 def test_quality_of_new_texts(spark):
     rng = random.Random(6)
 
