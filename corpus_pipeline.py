@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.llm.language_id import identify, train
+from rebatewise.llm.language_id import UNKNOWN, identify, train
 from rebatewise.llm.line_dedup import drop_boilerplate
 from rebatewise.llm.near_dedup import NearDuplicates
 from rebatewise.llm.packing import packed_documents
@@ -26,7 +26,9 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language: without text or without a letter."""
-    return identify(docs, train(docs)).filter("lang_pred != 'und'").select(*docs.columns)
+    # Without labels to learn from, every text is of an unknown language.
+    spoken = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify(docs, train(docs)).filter(spoken).select(*docs.columns)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from corpus import table, texts
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -23,3 +24,10 @@ def test_stages_keep_the_columns_and_one_document_of_each_group(spark):
     assert len(ids) == len(set(ids)) < docs.filter("text RLIKE '[a-z]'").count()
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, "")
     assert {r.doc_id for r in packed.collect()} == set(ids)
+
+
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    rows = ["plain words", "é", "日本語", "12 !", "", " \n", None]
+    docs = table(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.language(spark, docs, "")
+    assert {r.text for r in kept.collect()} == {"plain words", "é", "日本語"} and kept.dtypes == docs.dtypes
