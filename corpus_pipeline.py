@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on what the one before kept and hands on the columns of `documents`; the
-last returns the places of all token pieces. `run` writes every stage's result as
+last returns all token pieces, each with its ids and its place in a sequence. `run` writes every stage's result as
 Parquet to the shared folder and reads it again, so a lost executor costs one stage at most.
 """
 
@@ -50,7 +50,7 @@ def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents' tokens into sequences of 2048."""
-    return packed_documents(docs)
+    return packed_documents(docs, with_ids=True)
 
 
 STAGES = [("language", language), ("lines", lines), ("near duplicates", near_duplicates),

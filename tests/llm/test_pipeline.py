@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import pytest
 from corpus import table, texts
@@ -31,3 +32,10 @@ def test_unlabelled_documents_with_a_letter_stay(spark):
     docs = table(spark, rows).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.language(spark, docs, "")
     assert {r.text for r in kept.collect()} == {"plain words", "é", "日本語"} and kept.dtypes == docs.dtypes
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    packed = corpus_pipeline.packing(spark, table(spark, texts()), "").collect()
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
