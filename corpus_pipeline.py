@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on what the one before kept and hands on the columns of `documents`; the
-last returns all token pieces, each with its ids and its place in a sequence. `run` writes every stage's result as
-Parquet to the shared folder and reads it again, so a lost executor costs one stage at most.
+last returns all token pieces, each with its ids and its place in a sequence. `run` writes
+every stage's result as Parquet to the shared folder and reads it again, so a lost executor
+costs one stage at most.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from rebatewise.llm.language_id import UNKNOWN, identify, train
 from rebatewise.llm.line_dedup import drop_boilerplate
 from rebatewise.llm.near_dedup import NearDuplicates
 from rebatewise.llm.packing import packed_documents
-from rebatewise.llm.repeated_passages import RepeatedPassages
+from rebatewise.llm.repeated_passages import RepeatedWords
 from rebatewise.session import materialize
 
 
@@ -44,8 +45,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 400 bytes or more that stand in several places."""
-    return _like(docs, RepeatedPassages().remove(docs))
+    """Cuts passages of over 50 words that stand in several places."""
+    return _like(docs, RepeatedWords().remove(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

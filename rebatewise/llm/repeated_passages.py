@@ -8,6 +8,8 @@
    anchor, each different segment once, in a run-length index (see `run_index`), whose
    matching statistics tell for every place how long a match it has elsewhere.
 3. Strings marked as repeated are joined to spans and cut from their documents.
+
+Runs of words are found in the same way, in texts whose words are replaced by hashes.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from rebatewise.llm.grouped import whole_groups
 from rebatewise.llm.grouping import join_groups
 from rebatewise.llm.run_index import matching_statistics
-from rebatewise.llm.textbytes import byte_view, mix
+from rebatewise.llm.textbytes import SPACES, WordHasher, byte_view, mix, slices
 from rebatewise.session import materialize
 
 ANCHOR = 128
@@ -83,12 +85,28 @@ def segment_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.
     return mix((total[last] - total[first]) * down[first] + (last - first).astype(np.uint64))
 
 
+def inside(n: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which of the places 0 to n - 1 lie in a range from first[i] up to last[i]."""
+    edge = np.zeros(n + 1, np.int64)
+    np.add.at(edge, first, 1)
+    np.add.at(edge, last, -1)
+    return np.cumsum(edge)[:-1] > 0
+
+
 @dataclass(frozen=True)
 class RepeatedPassages:
     """Finds all strings of `length` bytes that start at two places or more."""
 
     length: int = 400
 
+    def searched(self, docs: DataFrame) -> DataFrame:
+        """(doc, text): the bytes in which to look for repeated strings."""
+        return docs
+
+    def covered(self, raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which bytes of a text lie in the strings from first[i] up to last[i], without that one."""
+        return inside(len(raw), first, last + self.length - 1)
+
     def anchored(self, docs: DataFrame) -> DataFrame:
         """(doc, anchor, segment, start, n) of all documents long enough to hold a string."""
         length = self.length
@@ -219,10 +237,10 @@ class RepeatedPassages:
         are copies of each other.
         """
         docs = docs.drop(*ADDED)
-        length, columns = self.length, docs.columns
+        columns = docs.columns
         text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
         plain = docs.select(F.xxhash64(text, F.octet_length(text)).alias("doc"), text.alias("text"))
-        spans = self.spans(plain)
+        spans = self.spans(self.searched(plain))
         if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS:
             spans = F.broadcast(spans)
         joined = docs.withColumn("_doc", F.xxhash64(text, F.octet_length(text))) \
@@ -238,10 +256,7 @@ class RepeatedPassages:
                     n = 0
                     if spans.is_valid:
                         first, last = (spans.values.field(k).to_numpy() for k in ("first", "last"))
-                        edge = np.zeros(len(raw) + 1, np.int64)
-                        np.add.at(edge, first, 1)
-                        np.add.at(edge, last + length - 1, -1)
-                        gone = np.cumsum(edge)[:-1] > 0
+                        gone = self.covered(raw, first, last)
                         n = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                         raw = raw[~gone]
                         whole = pa.scalar(raw.tobytes().decode("utf-8", "ignore"))
@@ -258,5 +273,38 @@ class RepeatedPassages:
                                                  "n_spans long", "kept_sha256 string"]))
 
 
+#: Bytes of a word's hash.
+WORD = 8
+
+
+@dataclass(frozen=True)
+class RepeatedWords(RepeatedPassages):
+    """Finds all runs of `length` / WORD words that start at two places or more.
+
+    Words count, however short or long; the space between them does not, and that around a
+    removed run stays.
+    """
+
+    length: int = 51 * WORD
+
+    def searched(self, docs: DataFrame) -> DataFrame:
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher(lower=False)
+            for batch in batches:
+                data, at = byte_view(batch.column(1))
+                for i, j in slices(at):
+                    words, first = hasher.words(data[at[i]:at[j]], at[i:j + 1] - at[i])
+                    texts = [words[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0)[i:j], pa.array(texts, pa.binary())], ["doc", "text"])
+
+        return docs.mapInArrow(hashed, "doc long, text binary")
+
+    def covered(self, raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        word = np.concatenate([[False], ~np.isin(raw, list(SPACES)), [False]])
+        starts, ends = np.flatnonzero(word[1:] & ~word[:-1]), np.flatnonzero(word[:-1] & ~word[1:])
+        return inside(len(raw), starts[-(-first // WORD)], ends[(last + self.length - 1) // WORD - 1])
+
+
 #: Columns that `remove` adds; ones of that name in its input are replaced.
 ADDED = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]

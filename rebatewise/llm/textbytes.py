@@ -25,7 +25,7 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets): text i is bytes[offsets[i]:offsets[i + 1]]; NULL counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

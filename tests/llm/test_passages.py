@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
 from corpus import edited, sentence, table
 
 from rebatewise.llm import repeated_passages
-from rebatewise.llm.repeated_passages import RepeatedPassages
+from rebatewise.llm.repeated_passages import RepeatedPassages, RepeatedWords
 from rebatewise.llm.run_index import matching_statistics
 
 
@@ -77,3 +78,15 @@ def test_empty_table_and_text_columns_stay(spark):
     docs = table(spark, ["a", None])
     assert RepeatedPassages().remove(docs.limit(0)).count() == 0
     assert {r.text for r in RepeatedPassages().remove(docs).collect()} == {"a", None}
+
+
+def test_removed_words_match_a_count_of_all_runs(spark):
+    rows = corpus()
+    words = [re.findall(r"[^\x20\x09-\x0D]+", r or "") for r in rows]
+    seen = Counter(tuple(w[i:i + 51]) for w in words for i in range(len(w) - 50))
+    want = {}
+    for k, w in enumerate(words):
+        gone = {i + j for i in range(len(w) - 50) if seen[tuple(w[i:i + 51])] > 1 for j in range(51)}
+        want[k * 3 + 1] = [x for i, x in enumerate(w) if i not in gone]
+    got = {r.doc_id: (r.text or "").split() for r in RepeatedWords().remove(table(spark, rows)).collect()}
+    assert got == want and sum(map(len, want.values())) < sum(map(len, words))

@@ -39,3 +39,11 @@ def test_packed_sequences_hold_their_tokens(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     packed = corpus_pipeline.packing(spark, table(spark, texts()), "").collect()
     assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
+
+
+def test_repeated_passages_of_over_50_words_go(spark):
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    rows = [f"one {long} two {short} three", f"four\n{short} five {long.replace(' ', '  ')}", "plain"]
+    kept = corpus_pipeline.passages(spark, table(spark, rows), "")
+    assert {" ".join(r.text.split()) for r in kept.collect()} == {
+        f"one two {short} three", f"four {short} five", "plain"}
