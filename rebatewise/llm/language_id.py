@@ -69,7 +69,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """An automaton per language from labelled rows.
 
     The bound: at most `texts` distinct texts a language, chosen by their hash, and of
-    each the first `chars` characters.
+    each `chars` neighbouring characters from a place that the hash picks, so that all parts of
+    texts are learned from.
     """
     rows = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)) \
         .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
@@ -82,9 +83,10 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     # About four times the texts that are needed; the driver takes the first by hash.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, 4 * texts / n + 20 / n))])
+    start = 1 + F.pmod(F.xxhash64(key), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
     picked = rows.filter(F.pmod(key, F.lit(1 << 30)) < F.get(F.array(share[F.col("lang")]), F.lit(0))
                          * (1 << 30)) \
-        .select("lang", key.alias("key"), F.lower(F.substring("text", 1, chars)).alias("text")) \
+        .select("lang", key.alias("key"), F.lower(F.substr("text", start, F.lit(chars))).alias("text")) \
         .distinct().collect()
     model = {}
     for lang in sorted(counts):

@@ -64,16 +64,16 @@ class Model:
 
 
 def train(docs: DataFrame, label_col: str, text_col: str = "text", rows: int = 6000,
-          chars: int = 3000, dim: int = 8, epochs: int = 6, rate: float = 0.5) -> Model:
+          dim: int = 8, epochs: int = 6, rate: float = 0.5) -> Model:
     """Learns from labelled texts (label 0 or 1).
 
-    The bound: about `rows` rows, chosen by the hash of their text, and of each its first
-    `chars` characters. Rows without text or label are passed over.
+    The bound: about `rows` rows, chosen by the hash of their text; their texts are used whole.
+    Rows without text or label are passed over.
     """
     labelled = docs.filter(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
     share = min(1.0, rows / max(1, labelled.count()))
     picked = labelled.filter(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30)) \
-        .select(F.substring(text_col, 1, chars).alias("text"), F.col(label_col).cast("int").alias("y")) \
+        .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("y")) \
         .collect()
     picked.sort()
     rng, hasher = np.random.default_rng(5), WordHasher(lower=False)

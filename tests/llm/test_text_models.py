@@ -86,3 +86,18 @@ def test_quality_of_new_texts(spark):
         spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert len(got) == len(new) and all(0 <= s <= 1 for s in got.values())
     assert all((got[i] >= 0.5) == bool(i % 2) for i in range(100)) and got[100] == got[101]
+
+
+def test_late_parts_of_texts_are_learned(spark):
+    rng = random.Random(8)
+    late = {0: ["ka", "lo", "mi", "tu"], 1: ["sch", "ein", "ung", "ber"]}
+
+    def text(kind: int, before: int) -> str:
+        return "7 " * before + " ".join("".join(rng.choices(late[kind], k=3)) for _ in range(300))
+
+    known = spark.createDataFrame([(text(i % 2, 1500), i % 2) for i in range(200)], "text string, label int")
+    new = spark.createDataFrame([(i, text(i % 2, 0)) for i in range(40)], "doc_id long, text string")
+    scores = quality_classifier.score(new, quality_classifier.train(known, "label")).collect()
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scores)
+    found = language_id.identify(new, language_id.train(known, lang_col="label")).collect()
+    assert all(r.lang_pred == str(r.doc_id % 2) for r in found)
