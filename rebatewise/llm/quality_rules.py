@@ -10,11 +10,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebatewise.llm.line_dedup import line_pages, without_lines
+from rebatewise.llm.grouping import join_groups
+from rebatewise.llm.line_dedup import line_key, line_pages
 from rebatewise.llm.textbytes import SPACES, WordHasher, byte_view, mix, slices
+from rebatewise.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -48,7 +50,7 @@ def repeated_words(words: np.ndarray) -> int:
 
 
 def text_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text, rest) to (id, the columns of STATS, words left in rest)."""
+    """(id, text, page) to (id, the columns of STATS, page)."""
     hasher = WordHasher(lower=False)
     letter = np.ones(256, bool)
     letter[0x80:0xC0] = False  # later bytes of a character
@@ -56,11 +58,9 @@ def text_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     symbol = np.isin(np.arange(256), list(SYMBOLS))
     for batch in batches:
         data, at = byte_view(batch.column(1))
-        left, left_at = byte_view(batch.column(2))
         for i, j in slices(at):
             part, own = data[at[i]:at[j]], at[i:j + 1] - at[i]
             words, first = hasher.words(part, own)
-            rest = hasher.words(left[left_at[i]:left_at[j]], left_at[i:j + 1] - left_at[i])[1]
             raw = part.tobytes()
             lines = [[x for x in raw[a:b].split(b"\n") if x.strip(SPACES)]
                      for a, b in zip(own[:-1], own[1:], strict=True)]
@@ -70,8 +70,28 @@ def text_stats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([len(x) - len(set(x)) for x in lines], pa.int64()),
                  pa.array([repeated_words(words[a:b]) for a, b in
                            zip(first[:-1], first[1:], strict=True)], pa.int64()),
-                 pa.array(np.diff(rest))],
-                ["id", *(c.split()[0] for c in STATS.split(", ")), "n_words_left"])
+                 batch.column(2)[i:j]],
+                ["id", *(c.split()[0] for c in STATS.split(", ")), "page"])
+
+
+def frequent_words(docs: DataFrame, lines: DataFrame, host_col: str, text_col: str) -> DataFrame:
+    """(page, n_frequent): how many words a text has in the lines that `lines` (host, line) names
+    for its host. `page` is `page_of` host and text; texts without such a line are left out."""
+    host, text = F.col(host_col), F.col(text_col)
+    every = docs.select(page_of(host, text).alias("page"), host.alias("host"),
+                        F.posexplode(F.split(text, "\n")).alias("place", "text"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    # Copies of a page have the same rows. One key for host and line lets hosts be NULL.
+    held = every.select("page", "place", F.xxhash64("host", line_key(F.col("text"))).alias("key"),
+                        words.alias("n")).filter("n > 0").distinct()
+    wanted = lines.select(F.xxhash64("host", "line").alias("key"), F.lit(True).alias("frequent"))
+    return join_groups(materialize(held, "page_lines"), wanted, ["key"], by="page") \
+        .filter("frequent").groupBy("page").agg(F.sum("n").alias("n_frequent"))
+
+
+def page_of(host: Column, text: Column) -> Column:
+    """A key for a text on a host."""
+    return F.xxhash64(host, text)
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -85,11 +105,13 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words; documents without a host share one; repeated rows each get their own row.
     """
     lines = line_pages(docs, host_col, text_col, max_pages + 1).select("host", "line")
-    rest = without_lines(docs.select(id_col, text_col, host_col), lines, host_col, text_col)
-    text = F.col(text_col)
-    counted = rest.select(F.col(id_col).alias("id"), text.alias("text"),
-                          F.coalesce(F.array_join("_rest", "\n"), text).alias("rest")) \
-        .mapInArrow(text_stats, f"id {dict(docs.dtypes)[id_col]}, {STATS}, n_words_left long")
+    frequent = frequent_words(docs, lines, host_col, text_col)
+    counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                          page_of(F.col(host_col), F.col(text_col)).alias("page")) \
+        .mapInArrow(text_stats, f"id {dict(docs.dtypes)[id_col]}, {STATS}, page long")
+    left = F.col("n_words") - F.coalesce("n_frequent", F.lit(0))
+    counted = join_groups(materialize(counted, "text_counts"), frequent, ["page"], by="id") \
+        .select("id", *(c.split()[0] for c in STATS.split(", ")), left.alias("n_words_left"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     depleted = 100 * F.col("n_words_left") < min_left * F.col("n_words")
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted) \

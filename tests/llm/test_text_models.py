@@ -10,8 +10,10 @@ import re
 from collections import Counter
 
 from corpus import sentence, table, texts
+from pyspark.sql import functions as F
 
 from rebatewise.llm import language_id, quality_classifier, quality_rules
+from rebatewise.llm.line_dedup import line_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -46,6 +48,17 @@ def test_documents_made_of_frequent_lines_are_rejected(spark):
     assert [i for i, kept in got.items() if not kept] == [60 * 3 + 1]
 
 
+def test_words_in_frequent_lines_are_counted_per_text(spark):
+    rows = [(1, "Top  line\nown\n top line \nÉ b\tc", None), (2, "top line\nown", "x"), (3, "own", None),
+            (4, None, None), (5, "É b\tc\n\n", "x")]
+    docs = spark.createDataFrame([*rows, *rows], "doc_id long, text string, source string")
+    lines = spark.createDataFrame([(None, "top line"), (None, "top  line"), ("x", "é b\tc")], "host string, line string") \
+        .select("host", line_key(F.col("line")).alias("line"))
+    found = quality_rules.frequent_words(docs, lines, "source", "text")
+    pages = docs.distinct().select("doc_id", quality_rules.page_of(F.col("source"), F.col("text")).alias("page"))
+    assert sorted((r.doc_id, r.n_frequent) for r in found.join(pages, "page").collect()) == [(1, 4), (5, 3)]
+
+
 def test_language_of_new_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ber"]}
