@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from rebatewise.llm import (exact_dedup, language_id, line_dedup, quality_classifier,
                             quality_rules)
+from rebatewise.llm.language_model import score_texts
+from rebatewise.llm.lexical_search import rank_documents
 from rebatewise.llm.near_dedup import NearDuplicates
 from rebatewise.llm.packing import packed_documents
 from rebatewise.llm.piece_tokens import encode_documents
 from rebatewise.llm.repeated_passages import RepeatedPassages
+from rebatewise.llm.source_divergence import divergence
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +87,21 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_documents(documents(spark, data_dir), model)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to a model of bytes, learned from six sevenths of the documents."""
+    held_out = _left_out(7, 2)
+    scores = score_texts(documents(spark, data_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words is from that of others in its language, and why."""
+    return divergence(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
