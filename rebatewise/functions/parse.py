@@ -69,6 +69,15 @@ def to_long_id(c: Column | str) -> Column:
     return F.bround(trim_edges(c).try_cast("decimal(38,6)"), 0).try_cast("bigint")
 
 
+def digits_id(c: Column | str) -> Column:
+    """Cleaned id text as BIGINT; text that isn't all digits gives NULL.
+
+    The text is named once. Filters on ids are moved down to the scan together with all
+    that an id is made of, and each further mention would write that out again.
+    """
+    return F.translate(_col(c), "+-", "xx").try_cast("bigint")
+
+
 def whole_number(c: Column | str) -> Column:
     """Text read as a whole number (`3.0` is 3); fractions and junk give NULL."""
     d = trim_edges(c).try_cast("decimal(38,6)")

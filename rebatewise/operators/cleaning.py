@@ -20,6 +20,8 @@ from rebatewise.operators.ledger import Rule, any_broken, ledger_records
 TIER_ALIASES = ("program_tier_id_tier", "program_tier", "sponsor_tier", "paint_sponsor")
 REBATE_RENAMES = {"trandate": "tran_date", "netamount": "net_amount"}
 REBATE_DATE_ALIASES = ("transaction_date", "tran_date")
+#: When the rebate was granted, a second date that only some feeds carry.
+REBATE_DATE = "rebate_date"
 REBATE_FINGERPRINT_COLUMNS = ("transaction_id", "partner_id", "memo", "net_amount")
 
 PARTNER_RULES = (Rule("_null_partner_id", "null_partner_id", "HIGH", "partner_id"),)
@@ -28,14 +30,12 @@ REBATE_RULES = (
     Rule("_null_affiliate_id", "null_affiliate_id", "HIGH", "affiliate_id"),
     Rule("_null_partner_id", "null_partner_id", "HIGH", "partner_id"),
     Rule("_bad_date", "bad_date", "HIGH", "tran_date"),
+    Rule("_bad_rebate_date", "bad_date", "HIGH", "rebate_date"),
     Rule("_negative_amount", "negative_amount", "MEDIUM", "net_amount"),
     Rule("_unrecognized_partner", "unrecognized_partner", "MEDIUM", "partner_id"),
 )
 
-SILVER_REBATE_COLUMNS = ["transaction_id", "affiliate_id", "partner_id", "tran_date", "memo",
-                         "net_amount", "gross_sales", "batch_id", "bad_data_flag",
-                         "rebate_month", "tran_month", "load_timestamp"]
-# The columns that decide whether two cleaned rebate lines are the same line.
+# The columns that decide whether two cleaned rebate lines are the same line; see `line_columns`.
 REBATE_LINE_KEY = ["transaction_id", "affiliate_id", "partner_id", "tran_date", "memo",
                    "net_amount", "gross_sales", "bad_data_flag"]
 
@@ -184,40 +184,43 @@ def rebate_lines(raw: DataFrame, partner_ids: DataFrame | None) -> DataFrame:
     df, date_col = _rebate_layout(raw)
     text_cols = ["transaction_id", "affiliate_id", "partner_id", "memo", "net_amount",
                  "gross_sales"]
-    if date_col:
-        text_cols.append(date_col)
+    has_rebate_date = REBATE_DATE in df.columns
+    text_cols += [c for c in (date_col, REBATE_DATE if has_rebate_date else None) if c]
     trimmed = df.select(
         *[(trim_edges(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
           for c in dict.fromkeys(text_cols)],
         (F.col("batch_id") if "batch_id" in df.columns else F.lit(None).cast("bigint"))
         .alias("batch_id"),
     )
-    date_text = F.nullif(F.col(date_col), F.lit("")) if date_col \
-        else F.lit(None).cast("string")
 
-    def nonblank(c: str) -> Column:
-        return F.nullif(F.col(c), F.lit(""))
+    def nonblank(c: str | None) -> Column:
+        return F.nullif(F.col(c), F.lit("")) if c else F.lit(None).cast("string")
 
     def id_text(c: str) -> Column:
         return F.nullif(strip_float_suffix(c), F.lit(""))
 
+    date_text, rebate_date_text = nonblank(date_col), nonblank(REBATE_DATE if has_rebate_date else None)
     lines = trimmed.select(
         nonblank("transaction_id").alias("transaction_id"),
         id_text("affiliate_id").alias("affiliate_id"),
         id_text("partner_id").alias("partner_id"),
+        *([parse_date(rebate_date_text, trimmed=True).alias(REBATE_DATE)] if has_rebate_date else []),
         parse_date(date_text, trimmed=True).alias("tran_date"),
         nonblank("memo").alias("memo"),
         parse_money(nonblank("net_amount")).alias("net_amount"),
         parse_money(nonblank("gross_sales")).alias("gross_sales"),
         "batch_id",
         date_text.isNotNull().alias("_has_date_text"),
+        rebate_date_text.isNotNull().alias("_has_rebate_date_text"),
         rebate_row_id(df, trimmed=True).alias("row_id"),
     )
     lines = lines.select(
-        *[c for c in lines.columns if c != "_has_date_text"],
+        *[c for c in lines.columns if not c.startswith("_has_")],
         F.col("affiliate_id").isNull().alias("_null_affiliate_id"),
         F.col("partner_id").isNull().alias("_null_partner_id"),
         (F.col("_has_date_text") & F.col("tran_date").isNull()).alias("_bad_date"),
+        (F.col("_has_rebate_date_text") & F.col(REBATE_DATE).isNull() if has_rebate_date
+         else F.lit(False)).alias("_bad_rebate_date"),
         F.coalesce(F.col("net_amount") < 0, F.lit(False)).alias("_negative_amount"),
     )
     # The rule is skipped when the partner master has no valid id at all. That
@@ -237,6 +240,11 @@ def flag_rebate_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("bad_data_flag", any_broken(REBATE_RULES))
 
 
+def line_columns(lines: DataFrame) -> list[str]:
+    """The columns in which two equal lines agree: REBATE_LINE_KEY, and the rebate date if there."""
+    return [*REBATE_LINE_KEY, *[c for c in lines.columns if c == REBATE_DATE]]
+
+
 def collapse_repeats(flagged: DataFrame, run_ts: Column,
                      extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """One row per distinct cleaned line; its batch is the smallest delivering batch.
@@ -248,12 +256,13 @@ def collapse_repeats(flagged: DataFrame, run_ts: Column,
     aggs = [F.min("batch_id").alias("batch_id")]
     for name, expr in (extra_aggs or {}).items():
         aggs.append(expr.alias(name))
-    distinct = flagged.groupBy(*REBATE_LINE_KEY).agg(*aggs)
+    dated = [REBATE_DATE] if REBATE_DATE in flagged.columns else []
+    distinct = flagged.groupBy(*line_columns(flagged)).agg(*aggs)
     extra = list((extra_aggs or {}).keys())
     return distinct.select(
-        "transaction_id", "affiliate_id", "partner_id", "tran_date", "memo", "net_amount",
+        "transaction_id", "affiliate_id", "partner_id", *dated, "tran_date", "memo", "net_amount",
         "gross_sales", "batch_id", "bad_data_flag",
-        F.lit(None).cast("string").alias("rebate_month"),
+        (month_of(REBATE_DATE) if dated else F.lit(None).cast("string")).alias("rebate_month"),
         month_of("tran_date").alias("tran_month"),
         run_ts.cast("timestamp").alias("load_timestamp"),
         *extra,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.hashing import line_identity
 from rebatewise.functions.parse import (epoch_seconds, month_end_epoch_seconds, month_of,
                                         months_between_months)
-from rebatewise.operators.cleaning import REBATE_LINE_KEY
+from rebatewise.operators.cleaning import line_columns
 
 SECONDS_PER_DAY = 86400.0
 LATE_FILE_DAYS = 30
@@ -23,7 +23,7 @@ ON_TIME_DAYS = 45
 
 def with_line_identity(lines: DataFrame) -> DataFrame:
     """Adds `line_key`: equal exactly when two cleaned lines are equal (batch ignored)."""
-    return lines.withColumn("line_key", line_identity(REBATE_LINE_KEY))
+    return lines.withColumn("line_key", line_identity(line_columns(lines)))
 
 
 def file_lag_days(batches: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def duplicate_line_counts(flagged_lines: DataFrame, batches: DataFrame) -> DataF
     Lines are grouped on the cleaned columns themselves (NULLs equal), which is
     exact and needs no per-line hash.
     """
-    per_line = flagged_lines.groupBy("batch_id", *REBATE_LINE_KEY) \
+    per_line = flagged_lines.groupBy("batch_id", *line_columns(flagged_lines)) \
         .agg(F.count(F.lit(1)).alias("_n"))
     per_file = per_line.groupBy("batch_id").agg(
         F.sum("_n").alias("raw_lines"), F.count(F.lit(1)).alias("distinct_lines"))
@@ -80,10 +80,10 @@ def resent_file_detection(flagged_lines: DataFrame, batches: DataFrame) -> DataF
     """
     arrivals = batches.select("batch_id", F.col("received_at").cast("timestamp")
                               .alias("received_at"))
-    per_line_file = flagged_lines.groupBy("batch_id", *REBATE_LINE_KEY) \
+    per_line_file = flagged_lines.groupBy("batch_id", *line_columns(flagged_lines)) \
         .agg(F.count(F.lit(1)).alias("_n")).join(arrivals, "batch_id", "left")
     arrival = F.struct("received_at", "batch_id")
-    first = F.min(arrival).over(Window.partitionBy(*REBATE_LINE_KEY))
+    first = F.min(arrival).over(Window.partitionBy(*line_columns(flagged_lines)))
     seen = per_line_file.select("batch_id", "_n", (arrival > first).alias("_earlier_copy"))
     per_file = seen.groupBy("batch_id").agg(
         F.sum("_n").alias("_lines"),
@@ -123,7 +123,7 @@ def first_arrivals(flagged_lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Each distinct cleaned line once, with the arrival time of its first-received copy."""
     arrivals = batches.select("batch_id", F.col("received_at").cast("timestamp")
                               .alias("received_at"))
-    firsts = flagged_lines.join(arrivals, "batch_id", "left").groupBy(*REBATE_LINE_KEY).agg(
+    firsts = flagged_lines.join(arrivals, "batch_id", "left").groupBy(*line_columns(flagged_lines)).agg(
         F.min(F.struct("received_at", "batch_id")).alias("_f"))
     return with_line_identity(firsts).select(
         "line_key", F.col("_f.received_at").alias("received_at"),

@@ -9,13 +9,14 @@ driver between steps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebatewise.functions.hashing import keyed_fingerprint
-from rebatewise.functions.parse import months_between_months, to_long_id, whole_number
+from rebatewise.functions.parse import digits_id, months_between_months, whole_number
 from rebatewise.operators.headers import first_present
 from rebatewise.operators.ledger import finding_records
 
@@ -51,25 +52,27 @@ def _pick(df: DataFrame, aliases, dtype: str) -> Column:
 # ---------------------------------------------------------------------------
 # Conforming silver tables for gold
 # ---------------------------------------------------------------------------
-def conform_rebate(silver: DataFrame) -> DataFrame:
-    """Silver rebate lines re-typed for gold.
+def month_column(silver: DataFrame) -> str | None:
+    """The column that holds a silver table's months: `rebate_month` if any row has one,
+    else `tran_month`.
 
-    Ids become BIGINT (rounded half to even). `rebate_month` is kept when any
-    row has one; only when it is NULL on every row is it filled from
-    `tran_month`. That is a table-level decision, made with a one-row count
-    broadcast into the projection rather than a per-row coalesce.
+    The rule is one for the whole table, settled by a search for one row. Where silver
+    writes `rebate_month` as a NULL literal, the search folds to an empty plan.
     """
-    # Table-level rule, settled by a one-row probe: when the silver table
-    # writes rebate_month as a NULL literal the probe folds to an empty plan.
-    has_month = "rebate_month" in silver.columns and bool(
-        silver.where(F.col("rebate_month").isNotNull()).select("rebate_month").take(1))
-    month = _pick(silver, ("rebate_month",), "string") if has_month \
-        else _pick(silver, ("tran_month",), "string")
+    if "rebate_month" in silver.columns and \
+            silver.where(F.col("rebate_month").isNotNull()).select("rebate_month").take(1):
+        return "rebate_month"
+    return first_present(silver, ("tran_month",))
+
+
+def conform_rebate(silver: DataFrame, read_id: Callable[[Column], Column] = digits_id) -> DataFrame:
+    """Silver rebate lines re-typed for gold: BIGINT ids, and the month of `month_column`."""
+    month = _pick(silver, (month_column(silver),), "string")
     flag = F.coalesce(_pick(silver, ("bad_data_flag",), "boolean"), F.lit(False))
     return silver.select(
         _pick(silver, ("transaction_id",), "string").alias("transaction_id"),
-        to_long_id(_pick(silver, AFFILIATE_ID_ALIASES, "string")).alias("affiliate_id"),
-        to_long_id(_pick(silver, ("partner_id",), "string")).alias("partner_id"),
+        read_id(_pick(silver, AFFILIATE_ID_ALIASES, "string")).alias("affiliate_id"),
+        read_id(_pick(silver, ("partner_id",), "string")).alias("partner_id"),
         _pick(silver, DATE_ALIASES, "date").alias("tran_date"),
         _pick(silver, ("memo",), "string").alias("memo"),
         _pick(silver, AMOUNT_ALIASES, "decimal(28,8)").try_cast("decimal(28,8)")
@@ -85,8 +88,8 @@ def conform_rebate(silver: DataFrame) -> DataFrame:
 def conform_affiliate(silver: DataFrame) -> DataFrame:
     """Silver shops re-typed for gold: BIGINT ids, `Unknown` for an absent name column."""
     name_col = first_present(silver, NAME_ALIASES)
-    aff = to_long_id(_pick(silver, AFFILIATE_ID_ALIASES, "string"))
-    parent = to_long_id(_pick(silver, PARENT_ALIASES, "string"))
+    aff = digits_id(_pick(silver, AFFILIATE_ID_ALIASES, "string"))
+    parent = digits_id(_pick(silver, PARENT_ALIASES, "string"))
     return silver.select(
         aff.alias("affiliate_id"),
         (F.col(name_col) if name_col else F.lit(UNKNOWN)).alias("affiliate_name"),
@@ -101,7 +104,7 @@ def conform_affiliate(silver: DataFrame) -> DataFrame:
 def conform_partner(silver: DataFrame) -> DataFrame:
     """Silver partners re-typed for gold: BIGINT id and name (NULL when absent)."""
     return silver.select(
-        to_long_id(_pick(silver, ("partner_id",), "string")).alias("partner_id"),
+        digits_id(_pick(silver, ("partner_id",), "string")).alias("partner_id"),
         _pick(silver, PARTNER_NAME_ALIASES, "string").alias("partner_name"),
         _pick(silver, ("ingest_seq",), "bigint").alias("ingest_seq"),
     )
@@ -460,7 +463,7 @@ def rebate_reconciliation(rebate_g: DataFrame, affiliate_g: DataFrame,
     """Per rebate line: expected rebate from gross sales at the tier rate, paid, and gap.
 
     Carries an internal `_tier_known` column; use `reconciliation_output` for
-    the published columns and `unknown_tier_lines` for the report count.
+    the published columns and `unknown_tier_count` for the report count.
     """
     tiers = _lookup(affiliate_g, "affiliate_id", ["program_tier"]) \
         .select("affiliate_id", whole_number("program_tier").alias("_tier"))
@@ -486,7 +489,6 @@ def reconciliation_output(recon: DataFrame) -> DataFrame:
                         "actual_amount", "gap_amount")
 
 
-def unknown_tier_lines(recon: DataFrame) -> DataFrame:
-    """One row: lines whose shop tier is outside the rate table or NULL."""
-    return recon.agg(F.count_if(~F.coalesce(F.col("_tier_known"), F.lit(False)))
-                     .alias("unknown_tier_lines"))
+def unknown_tier_count() -> Column:
+    """`lines`: how many lines have a shop tier outside the rate table or none."""
+    return F.count_if(~F.coalesce(F.col("_tier_known"), F.lit(False))).alias("lines")

@@ -83,14 +83,14 @@ def flagged_line_reasons(flagged_lines: DataFrame) -> DataFrame:
     `flagged_lines` are cleaned lines before de-repeating; the rule flags are
     OR-ed over the copies that collapse into one silver line.
     """
-    from rebatewise.operators.cleaning import REBATE_LINE_KEY
+    from rebatewise.operators.cleaning import line_columns
     flags = [r.flag for r in REBATE_RULES]
-    per_line = flagged_lines.where(F.col("bad_data_flag")).groupBy(*REBATE_LINE_KEY).agg(
+    per_line = flagged_lines.where(F.col("bad_data_flag")).groupBy(*line_columns(flagged_lines)).agg(
         F.min("batch_id").alias("batch_id"), *[F.max(f).alias(f) for f in flags])
     reasons = F.filter(F.array(*[F.when(F.col(r.flag), F.lit(r.error_type))
                                  for r in REBATE_RULES]), lambda x: x.isNotNull())
     return per_line.select("transaction_id", "affiliate_id", "partner_id", "tran_date", "memo",
-                           "net_amount", "batch_id", reasons.alias("reasons"))
+                           "net_amount", "batch_id", F.array_distinct(reasons).alias("reasons"))
 
 
 def exception_counts(ledger: DataFrame) -> DataFrame:

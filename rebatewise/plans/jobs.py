@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
@@ -19,11 +21,12 @@ from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType,
 from rebatewise.operators import cleaning, ledger, marts, monitoring, quality
 from rebatewise.plans.workspace import Workspace
 from rebatewise.session import materialize
-from rebatewise.sources.feeds import require_tables
+from rebatewise.sources.feeds import Feeds, feeds_of, path_exists
 from rebatewise.sources.sinks import (parquet_path, read_ledger, read_or_empty, write_dual,
                                       write_ledger_stage)
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 SILVER_INPUTS = ("partner_feed", "affiliate_feed", "rebate_feed")
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType(), False),
@@ -47,6 +50,11 @@ SILVER_REBATE_SCHEMA = StructType([
     StructField("bad_data_flag", BooleanType()), StructField("rebate_month", StringType()),
     StructField("tran_month", StringType()), StructField("load_timestamp", TimestampType())])
 
+#: What `silver_rebate` looks like where the feed has a rebate date.
+DATED_REBATE_SCHEMA = StructType([
+    *SILVER_REBATE_SCHEMA.fields[:3], StructField("rebate_date", DateType()),
+    *SILVER_REBATE_SCHEMA.fields[3:]])
+
 #: Partitions of the merged ledger, by row id.
 LEDGER_BUCKETS = 64
 MERGED_LEDGER_SCHEMA = StructType([
@@ -63,17 +71,26 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def silver_load(spark: SparkSession, data_dir: str, out_dir: str,
+def silver_load(spark: SparkSession, source: str | Feeds, out_dir: str,
                 run_ts: dt.datetime | None = None) -> DataFrame:
     """Bronze to silver: clean the three feeds, write silver tables and the ledger.
 
+    `source` is a folder of Parquet feeds, or delivered CSV files or catalog tables (see
+    `sources.feeds`). Where it can tell lines that don't fit their header, they are written to
+    `malformed_lines`, none included, and their number is logged.
+
     Partners go first because their ids are the lookup for the rebate rule;
     the rebate stage reads the written partner table back. The whole ledger
     is replaced: the silver stage gets this run's records and the gold stage
     is emptied until the next gold run.
     """
-    require_tables(spark, data_dir, SILVER_INPUTS)
-    ws = Workspace(spark, data_dir, run_ts)
+    feeds = feeds_of(spark, source)
+    feeds.require(SILVER_INPUTS)
+    malformed = feeds.malformed(SILVER_INPUTS)
+    if malformed is not None:
+        lines = _count(spark, write_dual(malformed, out_dir, "malformed_lines"))
+        log.log(logging.WARNING if lines else logging.INFO, "lines that don't fit their header: %s", lines)
+    ws = Workspace(spark, feeds, run_ts)
     partner_pq = write_dual(ws.silver_partner, out_dir, "silver_partner")
     written_partner = spark.read.parquet(partner_pq)
     affiliate_pq = write_dual(ws.silver_affiliate, out_dir, "silver_affiliate")
@@ -107,11 +124,17 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
                                  SILVER_PARTNER_SCHEMA),
         "affiliate": read_or_empty(spark, parquet_path(silver_dir, "silver_affiliate"),
                                    SILVER_AFFILIATE_SCHEMA),
-        "rebate": read_or_empty(spark, parquet_path(silver_dir, "silver_rebate"),
-                                SILVER_REBATE_SCHEMA),
+        "rebate": read_silver_rebate(spark, silver_dir),
     }
 
 
+def read_silver_rebate(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """The written silver rebate lines, with a rebate date where their feed had one."""
+    path = parquet_path(silver_dir, "silver_rebate")
+    dated = path_exists(spark, path) and "rebate_date" in spark.read.parquet(path).columns
+    return read_or_empty(spark, path, DATED_REBATE_SCHEMA if dated else SILVER_REBATE_SCHEMA)
+
+
 def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
               run_ts: dt.datetime | None = None) -> DataFrame:
     """Silver to gold: six monitoring tables, and findings for the exception ledger.
@@ -143,19 +166,14 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     declines = spark.read.parquet(decline_pq)
     kpi_pq = write_dual(monitoring.kpi_summary(affiliate_g, shop_months, declines, latest,
                                                run_col), out_dir, "kpi_summary")
-    recon = monitoring.rebate_reconciliation(rebate_g, affiliate_g)
-    recon_pq = write_dual(monitoring.reconciliation_output(recon), out_dir,
-                          "rebate_reconciliation")
-    # A separate one-row aggregate rather than DataFrame.observe: an observation
-    # registered on the session breaks later RDD-based jobs (Spark ML
-    # evaluators) in the same session on Spark 4.1.
-    unknown = monitoring.unknown_tier_lines(recon).collect()[0][0]
-    log.warning("rebate lines with a tier outside the rate table or none: %s", unknown)
+    recon_pq = reporting_unknown_tiers(
+        monitoring.rebate_reconciliation(rebate_g, affiliate_g),
+        lambda rows: write_dual(rows, out_dir, "rebate_reconciliation"))
 
     outliers = monitoring.volume_outliers(summary)
     silent = monitoring.silent_latest_month(
         silver["affiliate"], silver["rebate"],
-        monitoring.latest_month(silver["rebate"], "tran_month"), run_col).drop("affiliate_id")
+        latest, run_col, monitoring.month_column(silver["rebate"])).drop("affiliate_id")
     findings = monitoring.outlier_findings(outliers, run_col).unionByName(silent)
     write_ledger_stage(findings, silver_dir, "gold")
     return _counts(spark, [
@@ -169,14 +187,23 @@ def gold_load(spark: SparkSession, silver_dir: str, out_dir: str,
     ])
 
 
-def marts_build(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def reporting_unknown_tiers(recon: DataFrame, write: Callable[[DataFrame], T]) -> T:
+    """Hands the published reconciliation to `write`, and logs how many of its lines have no tier
+    of the rate table. They are counted while they are written, so the plan runs once."""
+    unknown = Observation("unknown_tier_lines")
+    written = write(monitoring.reconciliation_output(recon.observe(unknown, monitoring.unknown_tier_count())))
+    log.warning("rebate lines with a tier outside the rate table or none: %s", unknown.get["lines"])
+    return written
+
+
+def marts_build(spark: SparkSession, source: str | Feeds, out_dir: str) -> DataFrame:
     """Builds the marts: staging and classification as views, three stored tables.
 
     The data tests then run on the stored tables and their report is stored
     beside them.
     """
-    require_tables(spark, data_dir, SILVER_INPUTS)
-    ws = Workspace(spark, data_dir)
+    feeds_of(spark, source).require(SILVER_INPUTS)
+    ws = Workspace(spark, source)
     ws.staged.createOrReplaceTempView("staged_transactions")
     ws.affiliate_dim.createOrReplaceTempView("affiliate_dimension")
     ws.classified.createOrReplaceTempView("classified_rebates")
@@ -205,7 +232,7 @@ def feed_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     Returns one row per written month partition, counted from the written
     Parquet (NULL months land in their own partition).
     """
-    require_tables(spark, data_dir, ("partner_feed", "rebate_feed"))
+    feeds_of(spark, data_dir).require(("partner_feed", "rebate_feed"))
     ws = Workspace(spark, data_dir)
     pq = write_dual(ws.silver_rebate, out_dir, "silver_rebate_by_month",
                     partition_by=["tran_month"])

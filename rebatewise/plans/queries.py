@@ -2,9 +2,9 @@
 
 Each function takes a SparkSession and the folder holding the feed tables
 (`partner_feed`, `affiliate_feed`, `rebate_feed`, `feed_batches` as Parquet)
-and returns a DataFrame. Only the jobs (`silver_load`, `gold_load`,
-`marts_build`, `feed_export`, `flagged_line_reasons`, `exception_ledger_merge`)
-write anything; the rest are lazy plans.
+and returns a DataFrame. Jobs write layers, the three marts and the outlier findings
+are stored before they are returned, and the gold queries store what they share (see
+`Workspace`). The rest are lazy plans.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from rebatewise.operators import (activity, approx, cleaning, contracts, deliver
                                   ledger, models, monitoring, quality, reports)
 from rebatewise.plans import data_tests, jobs
 from rebatewise.plans.workspace import Workspace
-from rebatewise.session import dataset_tag, work_path
+from rebatewise.session import dataset_tag, materialize, work_path
+from rebatewise.sources.sinks import write_ledger_stage, write_table
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -88,7 +89,12 @@ def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).outliers
+    """Outlier shop-months, each with a record in the exception ledger. A rerun replaces these."""
+    ws = _ws(spark, data_dir)
+    outliers = materialize(ws.outliers, "volume_outliers")
+    write_ledger_stage(monitoring.outlier_findings(outliers, ws.run_col),
+                       _job_dir(spark, data_dir, "outliers"), "gold")
+    return outliers
 
 
 def outlier_row_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,19 +123,21 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).reconciliation
+    """Stores the reconciliation and reports lines of unknown tiers on the way."""
+    return jobs.reporting_unknown_tiers(_ws(spark, data_dir).reconciliation_full,
+                                        lambda rows: materialize(rows, "reconciliation"))
 
 
 def gold_exception_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).gold_ledger
+    return _ws(spark, data_dir).stored().gold_ledger
 
 
 def gold_rebate_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).rebate_g.drop("batch_id")
+    return _ws(spark, data_dir).rebate_conformed.drop("batch_id")
 
 
 def exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.exception_counts(_ws(spark, data_dir).gold_ledger)
+    return quality.exception_counts(_ws(spark, data_dir).stored().gold_ledger)
 
 
 def shop_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +208,11 @@ def approx_distinct_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- marts -------------------------------------------------------------------
+def _stored_mart(spark: SparkSession, data_dir: str, mart: DataFrame, name: str) -> DataFrame:
+    """The mart as it now stands in the folder of `marts_build`."""
+    return write_table(mart, _job_dir(spark, data_dir, "marts"), name)
+
+
 def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ws(spark, data_dir).staged
 
@@ -209,7 +222,7 @@ def affiliate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).partner_dim
+    return _stored_mart(spark, data_dir, _ws(spark, data_dir).partner_dim, "partner_dimension")
 
 
 def classified_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,11 +230,11 @@ def classified_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payout_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).payouts
+    return _stored_mart(spark, data_dir, _ws(spark, data_dir).payouts, "payout_fact")
 
 
 def affiliate_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).mart_summary
+    return _stored_mart(spark, data_dir, _ws(spark, data_dir).mart_summary, "affiliate_summary_mart")
 
 
 def total_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +302,11 @@ def detection_alive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_tests_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return data_tests.run_report(data_tests.declared_tests(_ws(spark, data_dir)))
+    ws = _ws(spark, data_dir)
+    # The lines and the summary are built once for all checks.
+    ws.classified = materialize(ws.classified, "classified_rebates")
+    ws.mart_summary = materialize(ws.mart_summary, "affiliate_summary_mart")
+    return data_tests.run_report(data_tests.declared_tests(ws))
 
 
 # -- models ------------------------------------------------------------------
@@ -312,6 +329,7 @@ def exception_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     first = _ws(spark, data_dir)
     second = Workspace(spark, data_dir, run_ts=first.run_ts + dt.timedelta(hours=1))
     path = work_path(spark, "ledgers", f"{dataset_tag(data_dir)}-{uuid.uuid4().hex[:12]}")
+    second.rebate_lines = first.stored().rebate_lines
     jobs.merge_into_ledger(first.gold_ledger, path)
     return jobs.merge_into_ledger(second.gold_ledger, path)
 

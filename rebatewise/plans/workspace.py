@@ -1,8 +1,9 @@
-"""Lazy wiring of the operators over one input folder.
+"""Lazy wiring of the operators over one source of feeds.
 
-`Workspace` builds each layer's DataFrame on first use and reuses the plan
-object afterwards; nothing runs until a caller triggers an action. Queries,
-jobs and tests all go through it, so every product is defined once.
+`Workspace` builds each layer's DataFrame on first use and reuses it afterwards.
+Little runs before a caller triggers an action: only the shop-month counts, from
+which all detectors start, are stored when first used. Queries, jobs and tests all go
+through it, so every product is defined once.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebatewise.functions.parse import month_of
+from rebatewise.functions.parse import month_of, to_long_id
 from rebatewise.operators import cleaning, marts, monitoring
 from rebatewise.session import materialize
-from rebatewise.sources.feeds import read_feed
+from rebatewise.sources.feeds import Feeds, feeds_of
 
 RUN_TS_CONF = "rebatewise.run.timestamp"
 
@@ -35,12 +36,15 @@ def run_timestamp(spark: SparkSession) -> dt.datetime:
 
 
 class Workspace:
-    """All layers derived from the feeds of `data_dir`, built lazily."""
+    """All layers derived from the feeds of a source, built lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str,
+    `source` is the folder of Parquet feeds, or any other `Feeds`.
+    """
+
+    def __init__(self, spark: SparkSession, source: str | Feeds,
                  run_ts: dt.datetime | None = None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.feeds = feeds_of(spark, source)
         self.run_ts = run_ts or run_timestamp(spark)
 
     @property
@@ -50,19 +54,19 @@ class Workspace:
     # -- bronze -------------------------------------------------------------
     @cached_property
     def partner_raw(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "partner_feed")
+        return self.feeds.read("partner_feed")
 
     @cached_property
     def affiliate_raw(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "affiliate_feed")
+        return self.feeds.read("affiliate_feed")
 
     @cached_property
     def rebate_raw(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "rebate_feed")
+        return self.feeds.read("rebate_feed")
 
     @cached_property
     def batches(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, "feed_batches")
+        return self.feeds.read("feed_batches")
 
     # -- silver -------------------------------------------------------------
     @cached_property
@@ -97,6 +101,11 @@ class Workspace:
     def rebate_g(self) -> DataFrame:
         return monitoring.conform_rebate(self.silver_rebate)
 
+    @cached_property
+    def rebate_conformed(self) -> DataFrame:
+        """Silver lines as they are published for gold, with ids rounded to whole numbers."""
+        return monitoring.conform_rebate(self.silver_rebate, to_long_id)
+
     @cached_property
     def affiliate_g(self) -> DataFrame:
         return monitoring.conform_affiliate(self.silver_affiliate)
@@ -105,20 +114,31 @@ class Workspace:
     def partner_g(self) -> DataFrame:
         return monitoring.conform_partner(self.silver_partner)
 
+    def stored(self) -> Workspace:
+        """This workspace with its cleaned lines stored, for products that need them repeatedly."""
+        self.rebate_lines = materialize(self.rebate_lines, "rebate_lines")
+        return self
+
     @cached_property
     def shop_months(self) -> DataFrame:
-        return monitoring.shop_month_counts(self.rebate_g)
+        """The lines counted by shop and month, stored: the one pass over them for all detectors."""
+        return materialize(monitoring.shop_month_counts(self.rebate_g), "shop_months")
 
     @cached_property
     def latest(self) -> DataFrame:
         """The latest month as a constant, so that plans don't derive it again at every use."""
-        return monitoring.resolved_latest(self.latest_plan)
+        return monitoring.resolved_latest(monitoring.latest_from_counts(self.shop_months))
 
     @cached_property
     def latest_plan(self) -> DataFrame:
-        """The latest month from the delivered dates alone: repeats can't change a maximum."""
+        """The latest month from the delivered dates alone: repeats can't change a maximum.
+
+        As in `monitoring.month_column`, purchase months count only where no line has a rebate date.
+        """
         lines = cleaning.rebate_lines(self.rebate_raw, None)
-        return monitoring.latest_month(lines.select(month_of("tran_date").alias("month")), "month")
+        dates = [c for c in (cleaning.REBATE_DATE, "tran_date") if c in lines.columns]
+        months = lines.agg(*[F.max(month_of(c)).alias(c) for c in dates])
+        return months.select(F.coalesce(*dates).alias("latest_month"))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -127,8 +147,7 @@ class Workspace:
 
     @cached_property
     def outliers(self) -> DataFrame:
-        """Outlier shop-months. The summary is stored first: exact quartiles read it several times."""
-        return monitoring.volume_outliers(materialize(self.summary, "monthly_summary"))
+        return monitoring.volume_outliers(self.summary)
 
     @cached_property
     def missing_activity(self) -> DataFrame:
@@ -137,7 +156,8 @@ class Workspace:
     @cached_property
     def silent_records(self) -> DataFrame:
         return monitoring.silent_latest_month(self.silver_affiliate, self.silver_rebate,
-                                              self.latest, self.run_col)
+                                              self.latest, self.run_col,
+                                              monitoring.month_column(self.silver_rebate))
 
     @cached_property
     def declines(self) -> DataFrame:

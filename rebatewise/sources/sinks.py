@@ -48,6 +48,13 @@ def _csv_safe(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Overwrites `<folder>/<name>.parquet` and returns the stored rows."""
+    path = parquet_path(folder, name)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_dual(df: DataFrame, folder: str, name: str,
                partition_by: Sequence[str] = ()) -> str:
     """Overwrite `<folder>/<name>.parquet`, then copy it to `<folder>/<name>.csv`.

@@ -112,7 +112,7 @@ def test_reconciliation_rates(spark):
     assert got[1] == (Decimal("10"), Decimal("1"))
     assert got[2][0] == Decimal("5") and got[3][0] == Decimal("5")
     assert got[4] == (Decimal("5"), None)
-    assert monitoring.unknown_tier_lines(recon).collect()[0][0] == 3
+    assert recon.agg(monitoring.unknown_tier_count()).collect()[0][0] == 3
 
 
 def test_missing_activity_gap_and_never_active(spark):
