@@ -76,8 +76,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stands elsewhere too, in strings of 400 bytes or more."""
-    return RepeatedPassages().remove(documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    """The documents without what stands elsewhere too, in strings of 400 bytes or more."""
+    return RepeatedPassages().remove(documents(spark, data_dir).select("doc_id", "text")) \
+        .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:

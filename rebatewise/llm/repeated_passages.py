@@ -15,6 +15,7 @@ Runs of words are found in the same way, in texts whose words are replaced by ha
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,6 @@ ANCHOR = 128
 BLOCK = 1 << 20
 #: Different segments with one anchor beyond which their strings are counted one by one.
 CROWD = 2500
-#: Up to so many spans (16 bytes each) are sent to every executor.
-BROADCAST_SPANS = 1_000_000
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -108,14 +107,22 @@ class RepeatedPassages:
         return inside(len(raw), first, last + self.length - 1)
 
     def anchored(self, docs: DataFrame) -> DataFrame:
-        """(doc, anchor, segment, start, n) of all documents long enough to hold a string."""
+        """(doc, anchor, segment, start, n) of all documents long enough to hold a string.
+
+        Two copies of a text show that all of it is repeated; a task passes over further ones.
+        """
         length = self.length
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            copies: Counter[int] = Counter()
             for batch in batches:
                 data, at = byte_view(batch.column(1))
+                docs_of = batch.column(0).to_pylist()
                 rows: list[list[np.ndarray]] = []
                 for i in np.flatnonzero(np.diff(at) >= length):
+                    copies[docs_of[i]] += 1
+                    if copies[docs_of[i]] > 2:
+                        continue
                     for a in range(at[i], at[i + 1] - length + 1, BLOCK):
                         part = data[a:min(a + BLOCK + length - 1, at[i + 1])]
                         anchor, first, n = segments(part, length)
@@ -241,10 +248,11 @@ class RepeatedPassages:
         text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
         plain = docs.select(F.xxhash64(text, F.octet_length(text)).alias("doc"), text.alias("text"))
         spans = self.spans(self.searched(plain))
-        if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS:
-            spans = F.broadcast(spans)
-        joined = docs.withColumn("_doc", F.xxhash64(text, F.octet_length(text))) \
-            .join(spans.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")), "_doc", "left") \
+        # Copies of a text share their spans; their other columns deal them out to several tasks.
+        others = [F.col(c) for c in columns if c != text_col and not dict(docs.dtypes)[c].startswith("map")]
+        joined = join_groups(
+            docs.withColumns({"_doc": F.xxhash64(text, F.octet_length(text)), "_row": F.xxhash64(F.lit(0), *others)}),
+            spans.select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans")), ["_doc"], by="_row") \
             .select(*columns, "_spans")
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

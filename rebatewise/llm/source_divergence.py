@@ -23,6 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from rebatewise.llm.grouped import whole_groups
+from rebatewise.llm.grouping import join_groups
 from rebatewise.llm.terms import LETTERS, pieces, terms
 from rebatewise.llm.textbytes import byte_view
 from rebatewise.session import materialize
@@ -159,7 +160,8 @@ def cells(kept: DataFrame, groups: DataFrame) -> DataFrame:
     heads = totals.join(sizes, "lang").select(
         "lang", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"),
         F.lit(None).cast("string").alias("term"), "source", (F.col("n") + 2 * F.col("v")).alias("n"))
-    dealt = kept.join(sizes, "lang").select(
+    # One language may hold most terms.
+    dealt = join_groups(kept, sizes, ["lang"], by="term").select(
         "lang", F.pmod(F.xxhash64("term"), F.col("cells")).cast("int").alias("cell"), "term", "source", "n")
     return heads.union(dealt)
 

@@ -81,7 +81,25 @@ def test_languages_with_many_copies_are_learned(spark):
     distinct = spark.range(20).selectExpr("concat('text ', id) AS text", "'aa' AS lang")
     copies = distinct.crossJoin(spark.range(20_000)).select("text", "lang")
     model = language_id.train(copies)
-    assert all(language_id.phrases(model["aa"], f" text {i} ") == 1 for i in range(20))
+    assert (model["aa"].phrases([" text ", *(f" {i} " for i in range(20))]) == 1).all()
+
+
+def test_phrases_match_a_search_for_longest_matches(monkeypatch):
+    def plain(known: str, text: str) -> int:
+        n = 0
+        while text:
+            size = max((k for k in range(1, len(text) + 1) if text[:k] in known), default=1)
+            text, n = text[size:], n + 1
+        return n
+
+    rng = random.Random(2)
+    assert language_id.Language.of("ab").phrases(["a?b", "", "??", "abab"]).tolist() == [3, 0, 2, 2]
+    for _ in range(100):
+        known = "".join(rng.choices("abc ", k=rng.randrange(1, 60)))
+        texts = ["".join(rng.choices("abcdé\U0001F600 ", k=rng.randrange(40))) for _ in range(20)]
+        assert language_id.Language.of(known).phrases(texts).tolist() == [plain(known, t) for t in texts]
+    monkeypatch.setattr(language_id, "PART", 4)
+    assert language_id.Language.of("abcdefgh").phrases(["abcdefghab"]).tolist() == [3]
 
 
 def test_quality_of_new_texts(spark):
