@@ -16,7 +16,7 @@ from rebatewise.llm.line_dedup import drop_boilerplate
 from rebatewise.llm.near_dedup import NearDuplicates
 from rebatewise.llm.packing import packed_documents
 from rebatewise.llm.repeated_passages import RepeatedWords
-from rebatewise.session import materialize
+from rebatewise.session import materialize, small_batches
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language: without text or without a letter."""
+    """Drops documents in no language, without text or without a letter, and fills in missing languages."""
+    small_batches(spark)
     # Without labels to learn from, every text is of an unknown language.
     spoken = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
-    return identify(docs, train(docs)).filter(spoken).select(*docs.columns)
+    lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    return identify(docs, train(docs)).filter(spoken).select(*[lang if c == "lang" else c for c in docs.columns])
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,19 +40,24 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and all without an id."""
+    """Keeps one document of each group of near copies, and all without an id.
+
+    Different texts under one id stay together."""
+    small_batches(spark)
     kept = NearDuplicates().find(docs).filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return one.union(docs.filter("doc_id IS NULL")).select(*docs.columns)
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of over 50 words that stand in several places."""
+    small_batches(spark)
     return _like(docs, RepeatedWords().remove(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents' tokens into sequences of 2048."""
+    small_batches(spark)
     return packed_documents(docs, with_ids=True)
 
 

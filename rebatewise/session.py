@@ -49,6 +49,15 @@ def apply_session_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hands rows to Python in batches of a few megabytes for the rest of the session.
+
+    The default of 64 MB suits narrow tables. Long texts are held several times over while a
+    batch is on its way, by each task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Root of the shared working folder for this session.
 
