@@ -155,7 +155,7 @@ def identify(docs: DataFrame, model: dict[str, Language], text_col: str = "text"
             return np.stack([*(x.phrases(edged) for x in languages),
                              [any(map(str.isalpha, w)) for w in words]], axis=1).astype(np.int32)
 
-        parsed = WordValues(parse)
+        parsed = WordValues(parse, most=100_000)
         for batch in batches:
             for i in range(0, len(batch), TEXTS):
                 texts = [(t or "").lower().split() for t in batch.column(len(columns))[i:i + TEXTS].to_pylist()]

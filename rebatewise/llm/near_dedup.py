@@ -31,6 +31,8 @@ from rebatewise.session import materialize
 
 #: Up to so many document ids are sent to every executor to pick out texts.
 BROADCAST_IDS = 1_000_000
+#: Bytes of text that are hashed at a time, each of which takes some 50 bytes of memory.
+SLICE = 1 << 18
 #: Tasks over which the members of one band key are spread.
 PARTS = 8
 #: Members of one band key that meet in one task.
@@ -71,7 +73,7 @@ class NearDuplicates:
             hasher, signer = WordHasher(), make()
             for batch in batches:
                 data, at = byte_view(batch.column(1))
-                for i, j in slices(at):
+                for i, j in slices(at, SLICE):
                     sets = shingle_sets(data[at[i]:at[j]], at[i:j + 1] - at[i], width, hasher)
                     samples = signer.samples(sets)
                     n = np.array([len(s) for s in sets], np.int64)
@@ -103,7 +105,7 @@ class NearDuplicates:
             hasher = WordHasher()
             for batch in batches:
                 data, at = byte_view(batch.column(1))
-                for i, j in slices(at):
+                for i, j in slices(at, SLICE):
                     found = shingle_sets(data[at[i]:at[j]], at[i:j + 1] - at[i], width, hasher)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[i:j],

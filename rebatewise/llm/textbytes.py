@@ -56,7 +56,7 @@ class WordHasher:
 
     def _powers(self, n: int) -> None:
         if len(self.up) < n:
-            n = max(n, 1 << 20)
+            n = max(n, 1 << 18)
             for name, base in (("up", _ODD), ("down", _INVERSE)):
                 steps = np.full(n, base, np.uint64)
                 steps[0] = 1
