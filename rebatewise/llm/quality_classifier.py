@@ -67,14 +67,14 @@ def train(docs: DataFrame, label_col: str, text_col: str = "text", rows: int = 6
           dim: int = 8, epochs: int = 6, rate: float = 0.5) -> Model:
     """Learns from labelled texts (label 0 or 1).
 
-    The bound: about `rows` rows, chosen by the hash of their text; their texts are used whole.
+    The bound: about `rows` distinct texts, chosen by their hash and used whole; copies count once.
     Rows without text or label are passed over.
     """
     labelled = docs.filter(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
-    share = min(1.0, rows / max(1, labelled.count()))
+    share = min(1.0, rows / max(1, labelled.select(F.xxhash64(text_col)).distinct().count()))
     picked = labelled.filter(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30)) \
         .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("y")) \
-        .collect()
+        .distinct().collect()
     picked.sort()
     rng, hasher = np.random.default_rng(5), WordHasher(lower=False)
     cases = []

@@ -119,6 +119,17 @@ def test_quality_of_new_texts(spark):
     assert all((got[i] >= 0.5) == bool(i % 2) for i in range(100)) and got[100] == got[101]
 
 
+def test_copies_of_a_text_crowd_out_no_other(spark):
+    known = spark.createDataFrame([(" ".join(f"good{k}" for k in range(i % 7, 30)), 1) for i in range(50)]
+                                  + [(" ".join(f"bad{k}" for k in range(i % 7, 30)), 0) for i in range(50)],
+                                  "text string, label int")
+    copies = spark.range(20_000).selectExpr("'good1 good2' AS text", "1 AS label")
+    model = quality_classifier.train(known.union(copies), "label", rows=1000)
+    new = spark.createDataFrame([(0, "bad3 bad4 bad5 bad6"), (1, "good3 good4 good5")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in quality_classifier.score(new, model).collect()}
+    assert got[0] < got[1]
+
+
 def test_late_parts_of_texts_are_learned(spark):
     rng = random.Random(8)
     late = {0: ["ka", "lo", "mi", "tu"], 1: ["sch", "ein", "ung", "ber"]}
