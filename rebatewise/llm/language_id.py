@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebatewise.llm.vocabulary import WordValues, total_by_text
+from rebatewise.llm.workers import frugal
 
 UNKNOWN = "und"
 #: Texts a batch hands on at a time.
@@ -177,5 +178,5 @@ def identify(docs: DataFrame, model: dict[str, Language], text_col: str = "text"
 
     kinds = dict(docs.dtypes)
     return docs.select(*columns, F.col(text_col).cast("string").alias("_parsed")) \
-        .mapInArrow(predict, ", ".join([*(f"`{c}` {kinds[c]}" for c in columns),
+        .mapInArrow(frugal(predict), ", ".join([*(f"`{c}` {kinds[c]}" for c in columns),
                                         "lang_pred string", "score double"]))

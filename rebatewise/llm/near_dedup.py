@@ -27,6 +27,7 @@ from rebatewise.llm.grouped import whole_groups
 from rebatewise.llm.grouping import join_groups, spread
 from rebatewise.llm.shingles import Signer, shingle_sets
 from rebatewise.llm.textbytes import WordHasher, byte_view, slices
+from rebatewise.llm.workers import frugal
 from rebatewise.session import materialize
 
 #: Up to so many document ids are sent to every executor to pick out texts.
@@ -87,7 +88,7 @@ class NearDuplicates:
                         [batch.column(0)[i:j], pa.array(n), *map(pa.array, sums), *lists],
                         ["id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
-        return docs.mapInArrow(sign, "id long, n_shingles long, set_a long, set_b long, "
+        return docs.mapInArrow(frugal(sign), "id long, n_shingles long, set_a long, set_b long, "
                                      "bands array<long>, sketch array<long>")
 
     def apart(self, a: str, b: str) -> Column:
@@ -116,7 +117,7 @@ class NearDuplicates:
         if ids.count() <= BROADCAST_IDS:
             ids = F.broadcast(ids)
         return materialize(docs.join(ids, "id", "left_semi")
-                           .mapInArrow(sets, "id long, shingles array<long>"), "shingle_sets")
+                           .mapInArrow(frugal(sets), "id long, shingles array<long>"), "shingle_sets")
 
     def confirmed(self, docs: DataFrame, links: DataFrame) -> DataFrame:
         """The links (a, b) whose full shingle sets are similar enough."""
@@ -233,11 +234,11 @@ class NearDuplicates:
         group = ["band", "i", "j"]
         near = materialize(
             mixed.join(known, "id").repartition(*group).sortWithinPartitions(*group)
-            .mapInArrow(look, "band long, i int, j int, id long, component long, "
+            .mapInArrow(frugal(look), "band long, i int, j int, id long, component long, "
                               "partners array<long>"), "near_members")
         sets = self.full_sets(docs, near.select("id").distinct())
         return materialize(join_groups(near, sets, ["id"], by="band").repartition(*group)
-                           .sortWithinPartitions(*group).mapInArrow(meet, "a long, b long"), "links")
+                           .sortWithinPartitions(*group).mapInArrow(frugal(meet), "a long, b long"), "links")
 
     # -- all documents ------------------------------------------------------
     def find(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rebatewise.llm.byte_tokens import ByteTokens
 from rebatewise.llm.grouping import spread
+from rebatewise.llm.workers import frugal
 from rebatewise.session import materialize
 
 #: Parts into which the pieces of one length are ranked separately.
@@ -60,7 +61,7 @@ def token_pieces(docs: DataFrame, size: int, ranks_file: str, id_col: str = "doc
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")) \
-        .mapInArrow(cut, f"id {kind}, piece long, start long, length long, ids_crc32 long"
+        .mapInArrow(frugal(cut), f"id {kind}, piece long, start long, length long, ids_crc32 long"
                          + ", ids binary" * with_ids)
 
 
@@ -179,7 +180,7 @@ def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
                 [*columns, "sequence_id", "offset"])
 
     kinds = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-    return ranked.mapInArrow(place, f"{kinds}, sequence_id long, offset long")
+    return ranked.mapInArrow(frugal(place), f"{kinds}, sequence_id long, offset long")
 
 
 def packed_documents(docs: DataFrame, size: int = 2048, ranks_file: str | None = None,

@@ -28,6 +28,7 @@ from rebatewise.llm.grouped import whole_groups
 from rebatewise.llm.grouping import join_groups
 from rebatewise.llm.run_index import matching_statistics
 from rebatewise.llm.textbytes import SPACES, WordHasher, byte_view, mix, slices
+from rebatewise.llm.workers import frugal
 from rebatewise.session import materialize
 
 ANCHOR = 128
@@ -136,7 +137,7 @@ class RepeatedPassages:
                         ["doc", "anchor", "segment", "start", "n"])
 
         return docs.filter(F.octet_length("text") >= length) \
-            .mapInArrow(scan, "doc long, anchor long, segment long, start long, n long")
+            .mapInArrow(frugal(scan), "doc long, anchor long, segment long, start long, n long")
 
     def texts_of(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
         """`wanted` (doc, anchor, segment, start, n) with the text of each segment."""
@@ -163,7 +164,7 @@ class RepeatedPassages:
             F.struct("anchor", "segment", "start", "n", "crowd")).alias("parts"))
         # Copies of a document have one `doc`; one of them will do.
         return docs.join(parts, "doc").mapInArrow(
-            cut, "doc long, anchor long, segment long, start long, n long, crowd boolean, text binary") \
+            frugal(cut), "doc long, anchor long, segment long, start long, n long, crowd boolean, text binary") \
             .dropDuplicates(["anchor", "segment"])
 
     def indexed(self, texts: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ class RepeatedPassages:
                     a = b
 
         return texts.select("doc", "anchor", "start", "text").repartition("anchor") \
-            .sortWithinPartitions("anchor").mapInArrow(match, "doc long, first long, last long")
+            .sortWithinPartitions("anchor").mapInArrow(frugal(match), "doc long, first long, last long")
 
     def counted(self, texts: DataFrame) -> DataFrame:
         """The same for anchors with very many different segments, by counting their strings."""
@@ -209,7 +210,7 @@ class RepeatedPassages:
                         [pa.array(np.full(len(keys), doc)), pa.array(np.arange(len(keys)) + start),
                          pa.array(keys.view(np.int64))], ["doc", "first", "string"])
 
-        rows = texts.select("doc", "start", "text").mapInArrow(strings, "doc long, first long, string long")
+        rows = texts.select("doc", "start", "text").mapInArrow(frugal(strings), "doc long, first long, string long")
         again = rows.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
         return join_groups(rows, again.withColumn("found", F.lit(True)), ["string"], by="first") \
             .filter("found").select("doc", "first", (F.col("first") + 1).alias("last"))
@@ -277,7 +278,7 @@ class RepeatedPassages:
                        for k in range(4)], [*columns, *ADDED])
 
         kinds = [f"`{c}` {'string' if c == text_col else t}" for c, t in docs.dtypes]
-        return joined.mapInArrow(cut, ", ".join([*kinds, "n_bytes long", "n_removed long",
+        return joined.mapInArrow(frugal(cut), ", ".join([*kinds, "n_bytes long", "n_removed long",
                                                  "n_spans long", "kept_sha256 string"]))
 
 
@@ -306,7 +307,7 @@ class RepeatedWords(RepeatedPassages):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[i:j], pa.array(texts, pa.binary())], ["doc", "text"])
 
-        return docs.mapInArrow(hashed, "doc long, text binary")
+        return docs.mapInArrow(frugal(hashed), "doc long, text binary")
 
     def covered(self, raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         word = np.concatenate([[False], ~np.isin(raw, list(SPACES)), [False]])
