@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rebatewise.functions.hashing import line_identity
 from rebatewise.functions.parse import (epoch_seconds, month_end_epoch_seconds, month_of,
                                         months_between_months)
+from rebatewise.functions.text import clean_id
 from rebatewise.operators.cleaning import line_columns
 
 SECONDS_PER_DAY = 86400.0
@@ -143,3 +144,47 @@ def on_time_lines(first: DataFrame, grace_days: int = ON_TIME_DAYS) -> DataFrame
         F.count_if(on_time).cast("bigint").alias("on_time_lines"),
         F.count_if(~on_time | F.col("received_at").isNull()).cast("bigint").alias("late_lines"),
     )
+
+
+def feed_delivery_calendar(partners: DataFrame, batches: DataFrame, rebate_raw: DataFrame) -> DataFrame:
+    """Per partner and calendar month: files, lines and first arrival; months without a file are marked.
+
+    Partners come from the master and from the files; months run without gaps from the first to
+    the last period of the files. Periods that aren't a `yyyy-MM` month are left out.
+    """
+    files = batches.where(F.col("period_month").rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z")).select(
+        clean_id("partner_id").alias("partner_id"), "period_month", "batch_id",
+        F.col("received_at").cast("timestamp").alias("received_at"))
+    per_file = rebate_raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_lines"))
+    delivered = files.join(per_file, "batch_id", "left").groupBy("partner_id", "period_month").agg(
+        F.count(F.lit(1)).alias("_files"), F.sum("_lines").alias("_sum"),
+        F.min("received_at").alias("first_received_at"))
+    first, last = files.agg(F.min("period_month"), F.max("period_month")).first()
+    start, end = (F.to_date(F.lit(m and f"{m}-01")) for m in (first, last))
+    known = partners.select("partner_id").union(batches.select(clean_id("partner_id"))) \
+        .where(F.col("partner_id").isNotNull()).distinct()
+    grid = known.withColumn("_month", F.explode(F.sequence(start, end, F.expr("interval 1 month")))) \
+        .select("partner_id", month_of("_month").alias("period_month"))
+    n = F.coalesce("_files", F.lit(0)).cast("bigint")
+    return grid.join(delivered, ["partner_id", "period_month"], "left").select(
+        "partner_id", "period_month", n.alias("files"),
+        F.coalesce("_sum", F.lit(0)).cast("bigint").alias("lines"), "first_received_at",
+        (n == 0).alias("is_missing"))
+
+
+def partner_month_restatements(flagged_lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """How each partner's total for a purchase month grew with the files of later months.
+
+    A distinct line counts once, in the month (UTC) in which its first copy arrived. Copies
+    from files that the manifest doesn't list are left out.
+    """
+    day = F.floor(F.unix_seconds(F.col("received_at").cast("timestamp")) / 86400).cast("int")
+    arrivals = batches.where(F.col("received_at").isNotNull()).select("batch_id", day.alias("_day"))
+    lines = flagged_lines.where(F.col("partner_id").isNotNull() & F.col("tran_date").isNotNull())
+    first = lines.join(arrivals, "batch_id").groupBy(*line_columns(lines)).agg(F.min("_day").alias("_day"))
+    new = first.groupBy("partner_id", month_of("tran_date").alias("purchase_month"),
+                        month_of(F.date_from_unix_date("_day")).alias("arrival_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_lines"),
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(38,8)").alias("new_amount"))
+    so_far = Window.partitionBy("partner_id", "purchase_month").orderBy("arrival_month")
+    return new.withColumn("total_to_date", F.sum("new_amount").over(so_far).cast("decimal(38,8)"))

@@ -6,7 +6,7 @@ them, and keeps delivered ids as text exactly as sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebatewise.functions.hashing import surrogate_key
@@ -20,17 +20,18 @@ AMOUNT_EXCEPTIONS = ("null_amount", "negative_amount", "zero_amount")
 MART_MONEY_SUM = "decimal(38,2)"
 
 
-def staged_transactions(rebate_raw: DataFrame) -> DataFrame:
+def staged_transactions(rebate_raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Delivered rebate lines typed for the marts, one row per line.
 
     Ids and memo stay as delivered (no trim, blank kept). The date is read
     from the trimmed text; the amount is read as cents, halves away from zero.
+    `keep` names further columns to hand on.
     """
     return rebate_raw.select(
         "transaction_id", "affiliate_id", "partner_id",
         parse_date("transaction_date").alias("transaction_date"),
         "memo",
-        parse_money(trim_edges("net_amount"), MART_MONEY).alias("net_amount"),
+        parse_money(trim_edges("net_amount"), MART_MONEY).alias("net_amount"), *keep,
     )
 
 
@@ -80,15 +81,20 @@ def latest_per_identity(staged: DataFrame) -> DataFrame:
     )
 
 
+def exception_type() -> Column:
+    """Why a line is no payout: the first fault that it has, NULL if none."""
+    amt = F.col("net_amount")
+    return (F.when(amt.isNull(), F.lit("null_amount"))
+            .when(amt < 0, F.lit("negative_amount"))
+            .when(amt == 0, F.lit("zero_amount"))
+            .when(F.col("memo").isNull(), F.lit("null_memo"))
+            .when(F.col("partner_id").isNull(), F.lit("null_partner")))
+
+
 def classified_rebates(staged: DataFrame) -> DataFrame:
     """Deduplicated lines with surrogate key, calendar parts and exception type."""
     lines = latest_per_identity(staged)
-    amt = F.col("net_amount")
-    etype = (F.when(amt.isNull(), F.lit("null_amount"))
-             .when(amt < 0, F.lit("negative_amount"))
-             .when(amt == 0, F.lit("zero_amount"))
-             .when(F.col("memo").isNull(), F.lit("null_memo"))
-             .when(F.col("partner_id").isNull(), F.lit("null_partner")))
+    etype = exception_type()
     return lines.select(
         surrogate_key(["transaction_id", "partner_id", "memo"]).alias("unique_key"),
         "transaction_id", "affiliate_id", "partner_id", "transaction_date",

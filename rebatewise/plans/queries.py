@@ -14,8 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebatewise.operators import (activity, approx, cleaning, contracts, delivery, headers,
-                                  ledger, models, monitoring, quality, reports)
+from rebatewise.operators import (activity, approx, backtest, cleaning, contracts, delivery, headers,
+                                  ledger, models, monitoring, payout_audit, profile, purchases, quality,
+                                  reports)
 from rebatewise.plans import data_tests, jobs
 from rebatewise.plans.workspace import Workspace
 from rebatewise.session import dataset_tag, materialize, work_path
@@ -343,6 +344,39 @@ def shop_partner_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.shop_partner_switches(ws.silver_rebate, ws.silver_partner)
 
 
+def purchase_rebates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.purchase_rebates(_ws(spark, data_dir).classified)
+
+
+def double_claimed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchases.double_claimed_purchases(_ws(spark, data_dir).silver_rebate)
+
+
+def payout_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return payout_audit.payout_audit_trail(ws.staged_by_file, ws.batches)
+
+
+def decline_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.decline_alert_backtest(_ws(spark, data_dir).summary)
+
+
+def feed_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return delivery.feed_delivery_calendar(ws.silver_partner, ws.batches, ws.rebate_raw)
+
+
+def partner_month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return delivery.partner_month_restatements(ws.rebate_lines, ws.batches)
+
+
+def feed_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return profile.feed_value_profile({"partner_feed": ws.partner_raw, "affiliate_feed": ws.affiliate_raw,
+                                       "rebate_feed": ws.rebate_raw})
+
+
 # -- jobs that write -----------------------------------------------------------
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Output folder of a job for this input, under the session's shared folder."""

@@ -195,6 +195,11 @@ class Workspace:
     def staged(self) -> DataFrame:
         return marts.staged_transactions(self.rebate_raw)
 
+    @cached_property
+    def staged_by_file(self) -> DataFrame:
+        """The staged lines with the file that delivered them."""
+        return marts.staged_transactions(self.rebate_raw, keep=("batch_id",))
+
     @cached_property
     def affiliate_dim(self) -> DataFrame:
         return marts.affiliate_dimension(self.affiliate_raw)
