@@ -11,10 +11,16 @@ import tiktoken
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 
+#: Text that stands for the end of a document; its id follows those of the vocabulary.
+END = "<|endoftext|>"
+
 
 class ByteTokens:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
+    Where a text spells out END, that is one token, and the text on either side is encoded
+    on its own.
+
     The pattern always starts a new part at a single space between two characters that
     aren't white space, so a text's ids are those of its space-separated words, strung
     together. Texts with other white space around a space are encoded whole.
@@ -24,13 +30,13 @@ class ByteTokens:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
-                                          special_tokens={})
+                                          special_tokens={END: max(ranks.values()) + 1})
         self.spaced = np.zeros(max(ranks.values()) + 1, bool)
         self.spaced[[n for b, n in ranks.items() if b[:1] == b" "]] = True
         self.most, self.known = most, {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Encodes new words in one go; the first id of each starts with its space."""
@@ -55,7 +61,7 @@ class ByteTokens:
         out = []
         for text, (first, *rest) in zip(texts, parts, strict=True):
             tail = [self.known[w] for w in rest]
-            if None in tail or first and first[-1].isspace():
+            if None in tail or first and first[-1].isspace() or END in text:
                 out.append(self.whole(text))
             else:
                 out.append(self.whole(first) + b"".join(tail))

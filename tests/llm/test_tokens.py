@@ -26,6 +26,7 @@ def vocabulary(name: str) -> str:
 def odd_texts() -> list[str]:
     rng = random.Random(1)
     return ["", " ", "  a", "a  b   c", "a \nb", "a\n b", "\n \n b \t c ", "▁ x▁y", "don't <|endoftext|>",
+            "<|endoftext|><|endoftext|>", "a <|endoftext|> b  <|endoftext|>c", "a <|endoftext| > b",
             "x" * 3000, "a\0b \0", "é ü  z　 q", "x\x1c y", "日本 語 12 𝒳 3.4", *filter(None, texts()[:40]),
             *("".join(rng.choice("  \nab1.'éß日𝒳the") for _ in range(30)) for _ in range(500))]
 
@@ -33,7 +34,6 @@ def odd_texts() -> list[str]:
 def test_byte_tokens_equal_the_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = [x.ids for x in tokenizer.encode_batch(odd_texts(), add_special_tokens=False)]
     found = ByteTokens(vocabulary("byte_bpe_50k.tiktoken")).encode(odd_texts())
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == want
