@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebatewise.functions.text import clean_id
+from rebatewise.session import materialize
 
 
 def purchase_rebates(classified: DataFrame) -> DataFrame:
@@ -35,6 +36,8 @@ def double_claimed_purchases(silver_rebate: DataFrame, days: int = 7) -> DataFra
         .groupBy("affiliate_id", "gross_sales", "transaction_id", day.alias("day"), "partner_id") \
         .agg(F.max("net_amount").alias("amount")) \
         .withColumn("span", F.floor(F.col("day") / span))
+    # Both sides of the join read them.
+    lines = materialize(lines, "purchase_lines")
     shared = ["affiliate_id", "gross_sales", "span"]
     own = F.struct("transaction_id", "day", "partner_id", "amount")
     early = lines.select(*shared[:2], F.explode(F.array("span", F.col("span") + 1)).alias("span"), own.alias("x"))
