@@ -143,3 +143,12 @@ def test_late_parts_of_texts_are_learned(spark):
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in scores)
     found = language_id.identify(new, language_id.train(known, lang_col="label")).collect()
     assert all(r.lang_pred == str(r.doc_id % 2) for r in found)
+
+
+def test_quality_model_is_the_same_from_hashes_taken_before_a_join(spark):
+    # Texts made up for the test.
+    rows = [(f"{'good clear prose' if i % 2 else 'buy cheap pills'} number {i}", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, quality int")
+    plain = quality_classifier.train(docs, "quality", epochs=1)
+    hashed = quality_classifier.train(docs.withColumn("h", F.xxhash64("text")), "quality", epochs=1, hash_col="h")
+    assert (plain.weights == hashed.weights).all() and plain.bias == hashed.bias
