@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from rebatewise.operators import cleaning
 from rebatewise.operators.headers import header_report
 from rebatewise.plans import jobs
-from rebatewise.sources.feeds import CatalogFeeds, CsvFeeds, MissingInputError
+from rebatewise.sources.feeds import CatalogFeeds, CsvFeeds, MissingInputError, feeds_of
 from rebatewise.sources.sinks import parquet_path, read_or_empty
 
 
@@ -74,3 +74,11 @@ def test_marts_are_equal_from_a_folder_and_from_named_tables(spark, sf0001, scra
     for mart in ("partner_dimension", "payout_fact", "affiliate_summary_mart"):
         a, b = (spark.read.parquet(parquet_path(os.path.join(scratch_dir, out), mart)) for out in ("folder", "named"))
         assert a.count() > 0 and a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+
+
+def test_feeds_are_read_in_small_parts_unless_set_otherwise(spark, scratch_dir):
+    setting = "spark.sql.files.maxPartitionBytes"
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(setting, "1m")
+    read = {s: s.conf.get(setting) for s in (plain, own) if feeds_of(s, scratch_dir)}
+    assert read == {plain: "32m", own: "1m"}
