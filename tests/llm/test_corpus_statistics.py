@@ -42,18 +42,15 @@ def plain_scores(rows: list[str | None], learned: list[bool]) -> list[tuple]:
     split = [[*(w.encode() for w in WORD.findall(lower(t))), b""] for t in rows]
     counts = Counter(w for s, ok in zip(split, learned, strict=True) if ok for w in s)
     seen: dict[bytes, Counter] = defaultdict(Counter)
-    for w, k in counts.items():
-        data = b" " * ORDER + w + b" "
-        for i in range(ORDER, len(data)):
+    whole = [b" " * ORDER + b"".join(w + b" " for w in s) for s in split]
+    for data, ok in zip(whole, learned, strict=True):
+        for i in range(ORDER, len(data) if ok else 0):
             for n in range(ORDER + 1):
-                seen[data[i - n:i]][data[i]] += k
+                seen[data[i - n:i]][data[i]] += 1
     total = sum(counts.values())
     out = []
-    for s in split:
-        score = 0.0
-        for w in s:
-            data = b" " * ORDER + w + b" "
-            score += sum(math.log10(chance(seen, data[i - ORDER:i], data[i])) for i in range(ORDER, len(data)))
+    for s, data in zip(split, whole, strict=True):
+        score = sum(math.log10(chance(seen, data[i - ORDER:i], data[i])) for i in range(ORDER, len(data)))
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in s)
         out.append((len(s), sum(counts[w] > 0 for w in s), total, base, score))
     return out
@@ -73,7 +70,8 @@ def test_scores_match_a_plain_model(spark, monkeypatch, chunk):
 
 def test_chances_of_all_bytes_sum_to_one_or_less():
     known = [b"one", b"once", b"on", b"two", b""]
-    keys, _ = language_model.contexts(known)
+    begin = language_model.beginnings(known, np.arange(len(known)), np.array([len(known)]))
+    keys = np.append(language_model.contexts(known)[0], language_model.beginning_contexts(begin)[0])
     context = np.unique(keys >> 8)
     keys = np.concatenate([keys, (context[:, None] * 256 + np.arange(256)).ravel()])
     keys, place = np.unique(keys, return_inverse=True)
@@ -85,6 +83,12 @@ def test_chances_of_all_bytes_sum_to_one_or_less():
     assert (total < 1 + 1e-9).all() and (total > 0.99).all()
 
 
+def test_a_word_is_likelier_after_the_words_it_followed(spark):
+    docs = table(spark, ["red fox a b"] * 5 + ["sad cow a c"] * 5 + ["red fox", "red cow", "a b", "a c"])
+    rows = {(r.doc_id - 1) // 3: r.score for r in score_texts(docs, F.col("doc_id") <= 30).collect()}
+    assert rows[10] > rows[11] + 0.5
+
+
 def test_scores_without_texts_to_learn_from(spark):
     docs = table(spark, ["ab", None])
     rows = {r.doc_id: r for r in score_texts(docs, F.lit(None).cast("boolean")).collect()}
