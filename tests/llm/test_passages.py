@@ -90,3 +90,9 @@ def test_removed_words_match_a_count_of_all_runs(spark):
         want[k * 3 + 1] = [x for i, x in enumerate(w) if i not in gone]
     got = {r.doc_id: (r.text or "").split() for r in RepeatedWords().remove(table(spark, rows)).collect()}
     assert got == want and sum(map(len, want.values())) < sum(map(len, words))
+
+
+def test_words_are_hashed_where_they_are_searched(spark):
+    docs = table(spark, ["a"]).selectExpr("doc_id AS doc", "text")
+    plan = RepeatedWords().anchored(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
