@@ -88,3 +88,12 @@ def test_detection_alive(spark):
     assert contracts.detection_alive(spark.createDataFrame([("1", False)], schema)).count() == 1
     assert contracts.detection_alive(spark.createDataFrame([("1", True)], schema)).count() == 0
     assert contracts.detection_alive(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_repeated_keys_are_grouped_as_bytes_and_other_texts_as_they_are(spark):
+    once = ["ab", "AB", "abc", "0abc", "", "S1", "s1", "é", "0"]
+    key = "00ff" * 8
+    df = spark.createDataFrame([(v,) for v in [*once, key, key, "S2", "S2", "S2", None, None]], "id string")
+    found = contracts.repeated_values("m", df, "id")
+    assert {(r.value, r.occurrences) for r in found.collect()} == {(key, 2), ("S2", 3)}
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
