@@ -144,3 +144,9 @@ def test_merging_the_same_run_twice_changes_nothing(spark, sf0001):
     copies = ws.gold_ledger.groupBy("row_id", "source", "error_type", "field").count()
     _same(once.select("row_id", "source", "error_type", "field", F.col("copies").alias("count")),
           copies)
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch_dir):
+    write_dual(spark.range(3), scratch_dir, "t")
+    parts = [f for f in os.listdir(parquet_path(scratch_dir, "t")) if f.startswith("part-")]
+    assert parts and all(".zstd." in f for f in parts)
