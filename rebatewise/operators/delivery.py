@@ -180,11 +180,15 @@ def partner_month_restatements(flagged_lines: DataFrame, batches: DataFrame) ->
     """
     day = F.floor(F.unix_seconds(F.col("received_at").cast("timestamp")) / 86400).cast("int")
     arrivals = batches.where(F.col("received_at").isNotNull()).select("batch_id", day.alias("_day"))
-    lines = flagged_lines.where(F.col("partner_id").isNotNull() & F.col("tran_date").isNotNull())
-    first = lines.join(arrivals, "batch_id").groupBy(*line_columns(lines)).agg(F.min("_day").alias("_day"))
+    first = flagged_lines.join(arrivals, "batch_id").groupBy(*line_columns(flagged_lines)) \
+        .agg(F.min("_day").alias("_day"))
+    # Lines without a partner or date go last. A filter on them would be moved down to the scan,
+    # where it reads each line's texts a second time.
+    counted = F.col("partner_id").isNotNull() & F.col("tran_date").isNotNull()
     new = first.groupBy("partner_id", month_of("tran_date").alias("purchase_month"),
                         month_of(F.date_from_unix_date("_day")).alias("arrival_month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("new_lines"),
-        F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(38,8)").alias("new_amount"))
+        F.count_if(counted).cast("bigint").alias("new_lines"),
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(38,8)").alias("new_amount")) \
+        .where("new_lines > 0")
     so_far = Window.partitionBy("partner_id", "purchase_month").orderBy("arrival_month")
     return new.withColumn("total_to_date", F.sum("new_amount").over(so_far).cast("decimal(38,8)"))

@@ -33,3 +33,9 @@ def test_unrecognised_partner_rule_has_no_cross_join(spark, sf0001):
     from rebatewise.plans.workspace import Workspace
     plan = _plan(Workspace(spark, sf0001).rebate_lines)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_restatements_read_dates_once(spark, sf0001):
+    plan = _plan(queries.partner_month_restatements(spark, sf0001))
+    filters = re.findall(r"\+- Filter (?:(?!\+- ).)*", plan, re.DOTALL)
+    assert filters and not any("transaction_date" in f for f in filters)
