@@ -89,6 +89,13 @@ def test_a_word_is_likelier_after_the_words_it_followed(spark):
     assert rows[10] > rows[11] + 0.5
 
 
+def test_chunks_reach_python_one_by_one(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    score_texts(table(spark, texts()), F.lit(True))
+    assert spark.conf.get(setting) == f"{language_model.CHUNK >> 20}m"
+
+
 def test_scores_without_texts_to_learn_from(spark):
     docs = table(spark, ["ab", None])
     rows = {r.doc_id: r for r in score_texts(docs, F.lit(None).cast("boolean")).collect()}
