@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rebatewise.operators import ledger
 from rebatewise.plans import jobs
 from rebatewise.plans.workspace import Workspace
+from rebatewise.session import materialize
 from rebatewise.sources.sinks import csv_path, parquet_path, read_ledger, write_dual
 
 RUN = dt.datetime(2026, 1, 31, 6, 0, 0)
@@ -150,3 +151,8 @@ def test_stored_tables_are_packed_tightly(spark, scratch_dir):
     write_dual(spark.range(3), scratch_dir, "t")
     parts = [f for f in os.listdir(parquet_path(scratch_dir, "t")) if f.startswith("part-")]
     assert parts and all(".zstd." in f for f in parts)
+
+
+def test_intermediate_tables_are_packed_tightly(spark):
+    parts = materialize(spark.range(3), "t").inputFiles()
+    assert parts and all(".zstd." in f for f in parts)
